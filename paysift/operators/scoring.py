@@ -147,7 +147,7 @@ def fold_sorted(users, t_us, hv, locs, marks, within, entry: AnchorState | None,
     return AnchorState(has, loc_a, us_a)
 
 
-def _empty_out(n: int) -> dict:
+def fold_buffers(n: int) -> dict:
     return {
         "il": np.zeros(n, dtype=bool), "fraud": np.zeros(n, dtype=bool),
         "a_has": np.zeros(n, dtype=bool), "a_loc": np.empty(n, dtype=object),
@@ -173,7 +173,7 @@ def _run_keys(pdf: pd.DataFrame) -> list:
 
 def _fold_frame(pdf: pd.DataFrame, every_row: bool, entry: AnchorState | None):
     n = len(pdf)
-    out = _empty_out(n)
+    out = fold_buffers(n)
     locs = [None if (v is None or v is pd.NA or (isinstance(v, float) and v != v)) else v
             for v in pdf["location"].tolist()]
     exit_state = fold_sorted(
@@ -318,7 +318,8 @@ def score(rows: DataFrame, threshold=HIGH_VALUE_THRESHOLD, within=LOCATION_WINDO
             F.lit(False).alias("_hv"),
             F.lit(LONG_MIN).alias("_o0"), F.lit(LONG_MIN).alias("_o1"), F.lit(LONG_MIN).alias("_o2"),
             F.lit(True).alias("_mark"),
-        ).where(F.col("user_id").isNotNull())
+        ).where(F.col("user_id").isNotNull() & F.col("_t").isNotNull()
+                & F.col("location").isNotNull() & (F.col("location") != ""))
         base = base.unionByName(marks, allowMissingColumns=True)
 
     in_fields = [T.StructField(f.name, f.dataType, True) for f in base.schema.fields]
