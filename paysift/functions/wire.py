@@ -52,43 +52,57 @@ def payload_text(value: Column) -> Column:
 def parse_event_time(text: Column) -> Column:
     """Event-time text to a UTC instant; anything not matching is null.
 
-    Text without an offset is UTC.  Parsing goes through explicit fields and
-    ``try_make_timestamp(..., 'UTC')`` so the session zone never matters and
-    impossible dates give null instead of failing the query.
+    The strict pattern check comes first; the text is then normalised to
+    'T' and an explicit offset ('Z' when none was given, so no offset means
+    UTC whatever the session zone) and parsed with ``try_to_timestamp``,
+    which gives null for impossible dates instead of failing the query.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_PATTERN, i)
-
-    ok = text.rlike(TIMESTAMP_PATTERN)
-    frac = F.when(part(7) == "", F.lit("0")).otherwise(F.rpad(F.substring(part(7), 2, 6), 6, "0"))
-    seconds = (part(6).cast("decimal(8,6)") + frac.cast("decimal(8,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
-    local = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds, F.lit("UTC"))
-    zone = part(8)
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_us = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
-        sign * (F.substring(zone, 2, 2).cast("long") * 60 + F.substring(zone, 5, 2).cast("long"))
-        * F.lit(60_000_000))
-    zone_ok = (zone == "") | (zone == "Z") | (
-        (F.substring(zone, 2, 2).cast("int") <= 23) & (F.substring(zone, 5, 2).cast("int") <= 59))
-    return F.when(ok & zone_ok & local.isNotNull(),
-                  F.timestamp_micros(F.unix_micros(local) - offset_us))
+    t_form = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
+    zoned = F.when(t_form.rlike(r"(Z|[+-]\d{2}:\d{2})$"), t_form).otherwise(F.concat(t_form, F.lit("Z")))
+    parsed = F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+    return F.when(text.rlike(TIMESTAMP_PATTERN), parsed)
+
+
+def parse_payload(text: Column) -> list[Column]:
+    """First projection of decoding: the text, its parse, and whether it was
+    one complete JSON object.  Kept apart from field extraction so the JSON
+    is parsed once per record."""
+    parsed = F.from_json(text, WIRE_SCHEMA)
+    return [text.alias("_text"), parsed.alias("_json"),
+            (parsed.isNotNull() & F.rtrim(text).endswith("}")).alias("_readable")]
+
+
+def payload_fields() -> list[Column]:
+    """Second projection: typed fields from ``_json`` / ``_text``."""
+    text, readable = F.col("_text"), F.col("_readable")
+
+    def field(name: str) -> Column:
+        return F.when(readable, F.col("_json").getField(name))
+
+    return [
+        field("user_id").alias("user_id"),
+        parse_event_time(field("timestamp")).alias("timestamp"),
+        F.concat_ws(",", field("merchant_category")).alias("merchant_category"),
+        F.when(~text.rlike(_QUOTED_AMOUNT), field("amount")).alias("amount"),
+        F.when(text.rlike(_QUOTED_LOCATION), field("location")).alias("location"),
+        readable.alias("_readable"),
+    ]
 
 
 def decoded_fields(text: Column) -> list[Column]:
-    """Typed transaction fields of one payload text, plus ``_readable``."""
+    """Typed transaction fields of one payload text (single projection)."""
     parsed = F.from_json(text, WIRE_SCHEMA)
     readable = parsed.isNotNull() & F.rtrim(text).endswith("}")
-    field = lambda name: F.when(readable, parsed.getField(name))
-    amount = F.when(~text.rlike(_QUOTED_AMOUNT), field("amount"))
-    location = F.when(text.rlike(_QUOTED_LOCATION), field("location"))
+
+    def field(name: str) -> Column:
+        return F.when(readable, parsed.getField(name))
+
     return [
         field("user_id").alias("user_id"),
         parse_event_time(field("timestamp")).alias("timestamp"),
         F.concat_ws(",", field("merchant_category")).alias("merchant_category"),
-        amount.alias("amount"),
-        location.alias("location"),
+        F.when(~text.rlike(_QUOTED_AMOUNT), field("amount")).alias("amount"),
+        F.when(text.rlike(_QUOTED_LOCATION), field("location")).alias("location"),
         readable.alias("_readable"),
     ]
 
@@ -106,10 +120,10 @@ def decode(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     valid when it has both a user id and an event time.  ``_readable`` tells
     whether the value was one complete JSON object (used for reject reasons).
     """
-    text = payload_text(F.col("value"))
-    staged = records.select(
+    parsed = records.select(
         txn_id(F.col("partition"), F.col("offset")).alias("txn_id"),
-        *decoded_fields(text), *[F.col(c) for c in keep])
+        *parse_payload(payload_text(F.col("value"))), *[F.col(c) for c in keep])
+    staged = parsed.select("txn_id", *payload_fields(), *[F.col(c) for c in keep])
     return staged.select(
         "txn_id", "user_id", "timestamp", "merchant_category", "amount", "location",
         (F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).alias("is_valid"),
@@ -128,6 +142,15 @@ def reject_reason(readable: Column, user_id: Column) -> Column:
             .otherwise(F.lit(REJECT_NO_TIMESTAMP)))
 
 
+def amount_token(amount: Column) -> Column:
+    """An amount as a JSON number token: bare ``NaN`` for NaN, ``null`` for
+    null, otherwise the shortest decimal that reads back as the same double
+    (``to_json`` would quote NaN as a string)."""
+    return (F.when(amount.isNull(), F.lit("null"))
+            .when(F.isnan(amount), F.lit("NaN"))
+            .otherwise(amount.cast("string")))
+
+
 def encode(rows: DataFrame) -> DataFrame:
     """Stored transactions to topic records ``txn_id, key, value``.
 
@@ -135,16 +158,17 @@ def encode(rows: DataFrame) -> DataFrame:
     user's records in one partition, in order.  Rows without user id or
     event time cannot be decoded again and are not encoded.
     """
-    payload = F.struct(
+    head = F.to_json(F.struct(
         F.col("user_id").alias("user_id"),
         F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
                                          F.col("timestamp").cast("timestamp_ntz")),
                       ENCODED_TIME).alias("timestamp"),
         F.split(F.col("merchant_category"), ",", -1).alias("merchant_category"),
-        F.col("amount").alias("amount"),
         F.col("location").alias("location"),
-    )
+    ), {"ignoreNullFields": "false"})
+    value = F.concat(F.regexp_replace(head, "}$", ""), F.lit(',"amount":'),
+                     amount_token(F.col("amount")), F.lit("}"))
     return (rows.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
             .select("txn_id",
                     F.col("user_id").cast("string").cast("binary").alias("key"),
-                    F.to_json(payload, {"ignoreNullFields": "false"}).cast("binary").alias("value")))
+                    value.cast("binary").alias("value")))
