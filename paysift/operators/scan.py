@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysift.session import checkpoint_root, use_utc
+from paysift.session import checkpoint_root, materialize, use_utc
 
 _FIELDS = [
     T.StructField("_prior", T.LongType()),
@@ -68,10 +68,10 @@ def prior_max(df: DataFrame, key: str, order: Sequence[str], value: str,
     in_fields = [T.StructField(f.name, f.dataType, True) for f in df.schema.fields]
     schema = T.StructType(in_fields + _FIELDS)
     columns = schema.fieldNames()
-    local = (df.repartitionByRange(n, key, *order)
-             .sortWithinPartitions(key, *order)
-             .mapInPandas(_local_prior(key, value, columns), schema)
-             .checkpoint(eager=True))
+    local = materialize(df.repartitionByRange(n, key, *order)
+                        .sortWithinPartitions(key, *order)
+                        .mapInPandas(_local_prior(key, value, columns), schema),
+                        "prior-max-chunks")
     summaries = sorted((r.asDict() for r in local.where("_kind = 1")
                         .select("_chunk", "_s_first", "_s_last", "_s_max").collect()),
                        key=lambda r: r["_chunk"])

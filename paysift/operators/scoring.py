@@ -29,8 +29,9 @@ refolded run usually re-converges with the speculative one after a few rows,
 one repair round is the norm.  Only one row per chunk (its summary) reaches
 the driver.
 
-Intermediate results are written with reliable ``checkpoint()`` so the chunk
-assignment stays fixed across the repair rounds and survives executor loss.
+Intermediate results are written once as Parquet in the shared checkpoint
+folder, so the chunk assignment stays fixed across the repair rounds and
+survives executor loss.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ from pyspark.sql import types as T
 
 from paysift.functions.rules import FRAUD, HIGH_VALUE_THRESHOLD, LOCATION_WINDOW, NORMAL, high_value
 from paysift.functions.timeparts import duration_us
-from paysift.session import checkpoint_root, use_utc
+from paysift.session import checkpoint_root, materialize, use_utc
 
 LONG_MIN = -(1 << 63)
 
@@ -264,12 +265,13 @@ def score(rows: DataFrame, threshold=HIGH_VALUE_THRESHOLD, within=LOCATION_WINDO
           order: Sequence[str] = ("timestamp", "txn_id"), anchors: DataFrame | None = None,
           group: str | None = None, every_row: bool = False,
           chunks: int | None = None) -> DataFrame:
-    """Score transactions; one output row per input row.
+    """Score transactions; one output row per input row with a user and time.
 
-    ``rows`` needs ``user_id``, ``timestamp``, ``amount`` and ``location``
-    (non-null user and time), plus the ``order`` columns (up to three,
-    timestamps or integers) that fix each user's processing order; every
-    other column passes through unchanged.
+    ``rows`` needs ``user_id``, ``timestamp``, ``amount`` and ``location``,
+    plus the ``order`` columns (up to three, timestamps or integers) that fix
+    each user's processing order; every other column passes through
+    unchanged.  Rows without a user or an event time cannot be scored and
+    are left out.
 
     * ``threshold`` (number or column) and ``within`` (duration text, seconds,
       or a column of microseconds) parameterise the two rules per row;
@@ -322,15 +324,22 @@ def score(rows: DataFrame, threshold=HIGH_VALUE_THRESHOLD, within=LOCATION_WINDO
                 & F.col("location").isNotNull() & (F.col("location") != ""))
         base = base.unionByName(marks, allowMissingColumns=True)
 
+    # Write the prepared rows once: range partitioning samples its input in
+    # a separate pass, which would otherwise recompute an expensive upstream
+    # (payload decoding, de-duplication).  Rows that cannot be scored are
+    # dropped after the write, so that filter reaches the Parquet reader
+    # rather than being pushed into the upstream projections.
+    base = materialize(base, "scoring-input").where(
+        F.col("user_id").isNotNull() & F.col("_t").isNotNull())
     in_fields = [T.StructField(f.name, f.dataType, True) for f in base.schema.fields]
     out_schema = T.StructType(in_fields + RESULT_FIELDS + _CHUNK_FIELDS)
     columns = out_schema.fieldNames()
     sort_cols = ["_g", "user_id", *_ORDER]
 
-    spec = (base.repartitionByRange(n_chunks, *sort_cols)
-            .sortWithinPartitions(*sort_cols)
-            .mapInPandas(_speculative_fold(every_row, columns), out_schema)
-            .checkpoint(eager=True))
+    spec = materialize(base.repartitionByRange(n_chunks, *sort_cols)
+                       .sortWithinPartitions(*sort_cols)
+                       .mapInPandas(_speculative_fold(every_row, columns), out_schema),
+                       "scoring-chunks")
 
     final = _repair(spec, every_row, columns, out_schema, sort_cols)
     for c in floats:
@@ -387,10 +396,10 @@ def _repair(spec: DataFrame, every_row: bool, columns, out_schema, sort_cols) ->
             break
         entries = spark.createDataFrame(
             [(c, e[0], e[1], e[2]) for c, e in todo.items()], entry_schema)
-        redone = (first_runs.join(F.broadcast(entries), "_chunk")
-                  .groupBy("_chunk")
-                  .applyInPandas(_refold(every_row, columns, sort_cols), out_schema)
-                  .checkpoint(eager=True))
+        redone = materialize(first_runs.join(F.broadcast(entries), "_chunk")
+                             .groupBy("_chunk")
+                             .applyInPandas(_refold(every_row, columns, sort_cols), out_schema),
+                             "scoring-repair")
         k = len(rounds)
         rounds.append(redone)
         for r in redone.where("_kind = 1").select(*_SUMMARY_COLS).collect():

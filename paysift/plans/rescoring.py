@@ -248,8 +248,13 @@ WHERE a.fraud_flag <> b.fraud_flag
 
 
 def topic_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid decoded topic records, each its own transaction, with position."""
-    d = topic.decoded_with_position(topic_records(spark, data_dir)).where("is_valid")
+    """Decoded topic records, each its own transaction, with position.
+
+    Invalid records (no user or no event time) are kept here; the scorer
+    leaves them out after writing its input once, which keeps the payload
+    parse from being evaluated twice.
+    """
+    d = topic.decoded_with_position(topic_records(spark, data_dir))
     return d.select("txn_id", "user_id", "timestamp", "merchant_category", "amount", "location",
                     "arrival", "partition", "offset")
 

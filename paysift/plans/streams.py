@@ -227,3 +227,29 @@ def sink_append(spark: SparkSession, data_dir: str, folder: str | None = None,
     if not again.isEmpty():
         raise AssertionError("a repeated append of the same batch added rows")
     return first
+
+
+def idle_state_expiry(spark: SparkSession, data_dir: str, state_ttl="10 minutes") -> DataFrame:
+    """Where the live scorer forgets a user's anchor.
+
+    The streaming scorer drops a user's state after ``state_ttl`` of
+    processing time without a row for that user (the expiry itself emits
+    nothing).  Replaying the topic with each record's arrival time as its
+    processing time, this lists the valid records that arrive after such a
+    gap, so their user starts again without an anchor: user, record, its
+    arrival, the previous arrival of the same user and the idle time.
+    The previous arrival is a running maximum in arrival order, computed
+    with the chunked scan so a hot user is not gathered into one task.
+    """
+    from paysift.functions.timeparts import duration_us
+    from paysift.operators.scan import prior_max
+    valid = topic.decoded_with_position(topic_records(spark, data_dir)).where("is_valid")
+    keyed = valid.select("txn_id", F.col("user_id").cast("long").alias("user_id"), "arrival",
+                         F.unix_micros("arrival").alias("_a"), F.col("partition").cast("long").alias("_p"),
+                         "offset")
+    scanned = prior_max(keyed, "user_id", ["_a", "_p", "offset"], "_a")
+    idle = F.col("_a") - F.col("prior_max")
+    return (scanned.where(idle > F.lit(duration_us(state_ttl)))
+            .select(F.col("user_id").cast("int").alias("user_id"), "txn_id", "arrival",
+                    F.timestamp_micros("prior_max").alias("previous_arrival"),
+                    (idle / F.lit(1_000_000.0)).alias("idle_seconds")))

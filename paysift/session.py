@@ -15,7 +15,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 _SHIPPED: set[str] = set()
@@ -84,6 +84,18 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{root}/paysift/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    read it back: cuts the lineage, fixes nondeterministic choices (such as
+    range-partition bounds and partition ids) for every later reader, and
+    survives the loss of executors.  Unlike an RDD checkpoint it computes the
+    plan only once and stores it columnar."""
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python's own I/O can use the path."""
     if path.startswith("file://"):

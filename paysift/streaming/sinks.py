@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.operators.stored import STORED_COLUMNS
+from paysift.session import materialize
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -60,10 +61,9 @@ def append_exactly_once(batch: DataFrame, batch_id: int, target: str,
             part = t.select("txn_id").where(F.col("txn_id").between(bounds["lo"], bounds["hi"]))
             ids = part if ids is None else ids.unionByName(part)
         rows = rows.join(ids.distinct(), "txn_id", "left_anti")
-    out = (rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-           .withColumn("stored_at", F.current_timestamp())
-           .select(*STORED_COLUMNS)
-           .checkpoint(eager=True))
+    out = materialize(rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+                      .withColumn("stored_at", F.current_timestamp())
+                      .select(*STORED_COLUMNS), "sink-batch")
     if not out.isEmpty():
         out.write.mode("append").partitionBy("batch_id").parquet(target)
     return out

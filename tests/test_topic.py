@@ -33,7 +33,7 @@ def test_out_of_order_rows_match_window_reference(spark, sf01):
 
 
 def test_arrival_order_matches_brute_force(spark, sf01):
-    valid = rescoring.topic_transactions(spark, sf01).collect()
+    valid = rescoring.topic_transactions(spark, sf01).where("user_id IS NOT NULL AND timestamp IS NOT NULL").collect()
     rows = [(r.txn_id, r.user_id, r.timestamp, r.amount, r.location) for r in valid]
     arrival = {r.txn_id: (r.arrival, r.partition, r.offset) for r in valid}
     want = brute_force(rows, key=lambda r: arrival[r[0]])
@@ -67,3 +67,28 @@ def test_stream_resume_matches_batch_from_anchors(spark, sf01):
     want = {r.txn_id: r.fraud_flag for r in batch.collect()}
     got = {r.txn_id: r.fraud_flag for r in streams.stream_resume(spark, sf01).collect()}
     assert got == want and len(got) > 0
+
+
+def test_classifier_beats_majority_on_held_out_rows(spark, sf01):
+    from paysift.plans import model
+    from paysift.sources.tables import stored_table
+    feats = model.features(stored_table(spark, sf01)).persist()
+    fitted = model.train(feats)
+    auc = model.holdout_auc(fitted, feats)
+    assert auc > 0.9
+    scored = model.fraud_flag_classifier(spark, sf01)
+    held = scored.where("is_holdout")
+    acc = held.where(F.col("predicted_flag") == F.when(F.col("stored_flag") == "NORMAL", "NORMAL")
+                     .otherwise("FRAUD")).count() / held.count()
+    majority = held.where(F.col("stored_flag") == "NORMAL").count() / held.count()
+    assert acc >= majority
+
+
+def test_idle_state_expiry_lists_long_gaps(spark, sf01):
+    out = streams.idle_state_expiry(spark, sf01).collect()
+    assert out and all(r.idle_seconds > 600 for r in out)
+    d = topic.decoded_with_position(topic_records(spark, sf01)).where("is_valid")
+    w = Window.partitionBy("user_id").orderBy("arrival", "partition", "offset")
+    ref = (d.select("txn_id", "arrival", F.lag("arrival").over(w).alias("p"))
+           .where((F.unix_micros("arrival") - F.unix_micros("p")) > 600_000_000))
+    assert {r.txn_id for r in out} == {r.txn_id for r in ref.collect()}
