@@ -45,7 +45,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysift.functions.rules import FRAUD, HIGH_VALUE_THRESHOLD, LOCATION_WINDOW, NORMAL, high_value
+from paysift.functions.rules import FRAUD, HIGH_VALUE_THRESHOLD, LOCATION_WINDOW, NORMAL
 from paysift.functions.timeparts import duration_us
 from paysift.session import checkpoint_root, materialize, use_utc
 

@@ -9,7 +9,6 @@ fraud breakdown by category and the reconciliation report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paysift.functions.timeparts import SIX_HOURS
 from paysift.operators import sketches, windows

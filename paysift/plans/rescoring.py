@@ -19,7 +19,7 @@ from paysift.functions.timeparts import seconds_between
 from paysift.operators import topic, windows
 from paysift.operators.scoring import score
 from paysift.operators.stored import dedup_stored
-from paysift.sources.tables import stored_table, topic_records
+from paysift.sources.tables import stored_table, topic_records_to_decode
 
 SCORED_COLUMNS = ["txn_id", "user_id", "timestamp", "merchant_category", "amount", "location",
                   "is_high_value", "is_impossible_location", "fraud_flag"]
@@ -254,7 +254,7 @@ def topic_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     leaves them out after writing its input once, which keeps the payload
     parse from being evaluated twice.
     """
-    d = topic.decoded_with_position(topic_records(spark, data_dir))
+    d = topic.decoded_with_position(topic_records_to_decode(spark, data_dir))
     return d.select("txn_id", "user_id", "timestamp", "merchant_category", "amount", "location",
                     "arrival", "partition", "offset")
 

@@ -21,7 +21,7 @@ from paysift.functions.rules import FRAUD, NORMAL
 from paysift.functions.timeparts import SIX_HOURS
 from paysift.operators import topic, windows
 from paysift.session import run_folder, use_utc
-from paysift.sources.tables import offset_commits, saved_anchors, stored_table, topic_records
+from paysift.sources.tables import offset_commits, saved_anchors, stored_table, topic_records, topic_records_to_decode
 from paysift.streaming.scorer import score_stream
 from paysift.streaming.sinks import append_exactly_once, current_totals, join_path, write_partial
 from paysift.streaming.source import topic_file_stream
@@ -243,7 +243,7 @@ def idle_state_expiry(spark: SparkSession, data_dir: str, state_ttl="10 minutes"
     """
     from paysift.functions.timeparts import duration_us
     from paysift.operators.scan import prior_max
-    valid = topic.decoded_with_position(topic_records(spark, data_dir)).where("is_valid")
+    valid = topic.decoded_with_position(topic_records_to_decode(spark, data_dir)).where("is_valid")
     keyed = valid.select("txn_id", F.col("user_id").cast("long").alias("user_id"), "arrival",
                          F.unix_micros("arrival").alias("_a"), F.col("partition").cast("long").alias("_p"),
                          "offset")

@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 from paysift.functions import wire
 from paysift.operators import topic
-from paysift.sources.tables import stored_table, topic_records
+from paysift.sources.tables import stored_table, topic_records, topic_records_to_decode
 
 DECODED_COLUMNS = ["txn_id", "user_id", "timestamp", "merchant_category", "amount", "location", "is_valid"]
 
 
 def decode_wire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record decoded against the wire schema, validity marked."""
-    return wire.decode(topic_records(spark, data_dir)).select(*DECODED_COLUMNS)
+    return wire.decode(topic_records_to_decode(spark, data_dir)).select(*DECODED_COLUMNS)
 
 
 def reject_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Records lacking a usable user id or event time, with position, raw
     text and reason.  With ``out`` they are also written to that folder."""
-    rejects = topic.reject_rows(topic_records(spark, data_dir))
+    rejects = topic.reject_rows(topic_records_to_decode(spark, data_dir))
     if out is None:
         return rejects
     rejects.write.mode("overwrite").parquet(out)
@@ -31,7 +31,7 @@ def reject_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected records per reason, with first and last arrival."""
-    return topic.reject_summary(topic.reject_rows(topic_records(spark, data_dir)))
+    return topic.reject_summary(topic.reject_rows(topic_records_to_decode(spark, data_dir)))
 
 
 def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ FROM txn_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2
 
 def out_of_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid transactions that arrived after a later-timed one of the same user."""
-    d = topic.decoded_with_position(topic_records(spark, data_dir)).where("is_valid")
+    d = topic.decoded_with_position(topic_records_to_decode(spark, data_dir)).where("is_valid")
     return topic.out_of_order(d.select("txn_id", "user_id", "timestamp", "arrival", "partition", "offset"))
 
 

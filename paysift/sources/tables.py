@@ -71,7 +71,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions topic as a bounded table: ``txn_messages``."""
-    return spread(read_table(spark, data_dir, "txn_messages"))
+    return read_table(spark, data_dir, "txn_messages")
+
+
+def topic_records_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic table for jobs that decode every payload (see ``spread``)."""
+    return spread(topic_records(spark, data_dir))
 
 
 def offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,3 +183,77 @@ def test_parameter_sweep_matches_single_runs(spark, sf001):
     assert len(sweep) == 9
     one = rescoring.score_batch(spark, sf001, 7000.0, 300).where(F.col("fraud_flag") == "FRAUD").count()
     assert sweep[(7000.0, 300)] == one
+
+
+def _write_step(path, rows):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    schema = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us", tz="UTC")), ("key", pa.binary()), ("value", pa.binary())])
+    cols = list(zip(*rows))
+    pq.write_table(pa.table([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema), path)
+
+
+def _record(offset, seconds, location):
+    # Made-up payload in the wire format.
+    body = ('{"user_id": 5, "timestamp": "%s", "merchant_category": ["food"], "amount": 10.0, "location": "%s"}'
+            % ((BASE + timedelta(seconds=seconds)).strftime("%Y-%m-%dT%H:%M:%S"), location))
+    return ("transactions", 0, offset, BASE + timedelta(seconds=seconds), None, body.encode())
+
+
+def test_restart_resumes_state_and_stores_once(spark, tmp_path):
+    from paysift.plans.streams import finish, start_scoring
+    from paysift.streaming.source import topic_file_stream
+    src = tmp_path / "topic"
+    src.mkdir()
+    stored, ck = str(tmp_path / "stored"), str(tmp_path / "ck")
+    _write_step(str(src / "txn_messages_0.parquet"), [_record(0, 0, "USA")])
+    for q in start_scoring(topic_file_stream(spark, str(src), name="txn_messages_*"), stored, ck):
+        finish(q, 300)
+    # The query stopped; a new record lands and the query resumes from the
+    # same checkpoint, so user state carries over and nothing is re-stored.
+    _write_step(str(src / "txn_messages_1.parquet"), [_record(1, 60, "UK")])
+    for q in start_scoring(topic_file_stream(spark, str(src), name="txn_messages_*"), stored, ck):
+        finish(q, 300)
+    got = sorted((r.txn_id, r.fraud_flag) for r in spark.read.parquet(stored).collect())
+    assert got == [(0, "NORMAL"), (1, "FRAUD")]
+
+
+def test_state_expires_after_idle_processing_time(spark, tmp_path):
+    """With a processing-time timeout Spark keeps running empty micro-batches
+    to evaluate expiry, so the query never reports itself idle; the test
+    polls the sink instead of waiting for the query to drain."""
+    import time as _time
+    schema = "txn_id long, user_id long, timestamp timestamp, merchant_category string, amount double, location string"
+    src = tmp_path / "in"
+    src.mkdir()
+    out = tmp_path / "out"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(src))
+    q = (score_stream(stream, state_ttl="2 seconds").writeStream.format("parquet")
+         .option("path", str(out)).option("checkpointLocation", str(tmp_path / "ck"))
+         .trigger(processingTime="1 second").start())
+
+    def wait_for(n):
+        deadline = _time.time() + 120
+        from pyspark.errors import AnalysisException
+        while _time.time() < deadline:
+            try:
+                if spark.read.parquet(str(out)).count() >= n:
+                    return
+            except AnalysisException:
+                pass
+            _time.sleep(1)
+        raise TimeoutError(f"sink never reached {n} rows")
+
+    try:
+        spark.createDataFrame([(1, 1, BASE, "food", 10.0, "USA")], schema).write.mode("append").parquet(str(src))
+        wait_for(1)
+        _time.sleep(6)
+        spark.createDataFrame([(2, 1, BASE + timedelta(seconds=60), "food", 10.0, "UK")], schema) \
+            .write.mode("append").parquet(str(src))
+        wait_for(2)
+    finally:
+        q.stop()
+    got = {r.txn_id: r.fraud_flag for r in spark.read.parquet(str(out)).collect()}
+    # The anchor was forgotten while the user was idle, so the UK row is NORMAL.
+    assert got == {1: "NORMAL", 2: "NORMAL"}
