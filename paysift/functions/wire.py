@@ -63,18 +63,21 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_PATTERN), parsed)
 
 
-def parse_payload(text: Column) -> list[Column]:
-    """First projection of decoding: the text, its parse, and whether it was
-    one complete JSON object.  Kept apart from field extraction so the JSON
-    is parsed once per record."""
-    parsed = F.from_json(text, WIRE_SCHEMA)
-    return [text.alias("_text"), parsed.alias("_json"),
-            (parsed.isNotNull() & F.rtrim(text).endswith("}")).alias("_readable")]
+def parse_payload(text: Column) -> Column:
+    """First step of decoding: the payload text and its parse, produced by a
+    one-element ``inline`` generator.
+
+    Spark never pushes a filter on a generator's output below the
+    generator, so filtering decoded rows (``is_valid``) cannot copy the JSON
+    parse into the filter once per reference: each payload is parsed once.
+    """
+    return F.inline(F.array(F.struct(text.alias("_text"), F.from_json(text, WIRE_SCHEMA).alias("_json"))))
 
 
 def payload_fields() -> list[Column]:
-    """Second projection: typed fields from ``_json`` / ``_text``."""
-    text, readable = F.col("_text"), F.col("_readable")
+    """Second step: typed fields from ``_json`` / ``_text``."""
+    text = F.col("_text")
+    readable = F.col("_json").isNotNull() & F.rtrim(text).endswith("}")
 
     def field(name: str) -> Column:
         return F.when(readable, F.col("_json").getField(name))
@@ -122,7 +125,7 @@ def decode(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     parsed = records.select(
         txn_id(F.col("partition"), F.col("offset")).alias("txn_id"),
-        *parse_payload(payload_text(F.col("value"))), *[F.col(c) for c in keep])
+        *[F.col(c) for c in keep], parse_payload(payload_text(F.col("value"))))
     staged = parsed.select("txn_id", *payload_fields(), *[F.col(c) for c in keep])
     return staged.select(
         "txn_id", "user_id", "timestamp", "merchant_category", "amount", "location",

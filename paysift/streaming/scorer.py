@@ -67,29 +67,38 @@ def _state_function(within_us: int, ttl_ms: int | None):
         frames = [b for b in batches if len(b)]
         if not frames:
             return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(["_t", "txn_id"], kind="mergesort")
-        pdf = pdf.reset_index(drop=True)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        t_us = pdf["_t"].to_numpy(dtype=np.int64)
+        order = np.lexsort((pdf["txn_id"].to_numpy(dtype=np.int64), t_us))
         if state.exists:
             has, loc, us = state.get
             entry = AnchorState(bool(has), loc, us)
         else:
-            loc0, us0 = _clean(pdf["_init_loc"].iloc[0]), _clean(pdf["_init_us"].iloc[0])
+            loc0, us0 = _clean(pdf["_init_loc"].iat[0]), _clean(pdf["_init_us"].iat[0])
             usable = loc0 is not None and loc0 != "" and us0 is not None
             entry = AnchorState(usable, loc0 if usable else None, int(us0) if usable else None)
         n = len(pdf)
         out = fold_buffers(n)
-        locs = [_clean(v) for v in pdf["location"].tolist()]
-        exit_state = fold_sorted([0] * n, pdf["_t"].tolist(), pdf["_hv"].tolist(), locs,
+        hv = pdf["_hv"].to_numpy(dtype=bool)[order]
+        locs = [_clean(v) for v in pdf["location"].to_numpy(dtype=object)[order]]
+        exit_state = fold_sorted([0] * n, t_us[order].tolist(), hv.tolist(), locs,
                                  [False] * n, [within_us] * n, entry, out)
         state.update((exit_state.has, exit_state.loc if exit_state.has else None,
                       exit_state.us if exit_state.has else None))
         if ttl_ms is not None:
             state.setTimeoutDuration(ttl_ms)
-        res = pdf[["txn_id", "user_id", "_t", "merchant_category", "amount", "location", "_nan"]].copy()
-        res["is_high_value"] = pdf["_hv"].astype(bool)
-        res["is_impossible_location"] = out["il"]
-        res["fraud_flag"] = np.where(out["fraud"], "FRAUD", "NORMAL")
-        yield res
+        yield pd.DataFrame({
+            "txn_id": pdf["txn_id"].to_numpy()[order],
+            "user_id": pdf["user_id"].to_numpy()[order],
+            "_t": t_us[order],
+            "merchant_category": pdf["merchant_category"].to_numpy(dtype=object)[order],
+            "amount": pdf["amount"].to_numpy()[order],
+            "location": pdf["location"].to_numpy(dtype=object)[order],
+            "_nan": pdf["_nan"].to_numpy(dtype=bool)[order],
+            "is_high_value": hv,
+            "is_impossible_location": out["il"],
+            "fraud_flag": np.where(out["fraud"], "FRAUD", "NORMAL"),
+        })
     return step
 
 
