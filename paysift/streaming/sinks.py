@@ -35,6 +35,14 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if _exists(spark, path) else None
 
 
+def _id_ranges(rows: DataFrame) -> list[tuple[int, int]]:
+    """Per topic partition (the high bits of ``txn_id``), the batch's id
+    range: one small row per partition."""
+    part = F.shiftright(F.col("txn_id"), 40)
+    return [(r["lo"], r["hi"]) for r in rows.groupBy(part.alias("p"))
+            .agg(F.min("txn_id").alias("lo"), F.max("txn_id").alias("hi")).collect()]
+
+
 def append_exactly_once(batch: DataFrame, batch_id: int, target: str,
                         existing: tuple[DataFrame, ...] = ()) -> DataFrame:
     """Append scored rows to the stored table at ``target`` as batch
@@ -42,30 +50,35 @@ def append_exactly_once(batch: DataFrame, batch_id: int, target: str,
 
     Rows whose ``txn_id`` is already stored there (under any batch, this one
     included) or in one of the ``existing`` tables are skipped, so a retried
-    or replayed batch appends nothing new.  Only stored ids within the
-    batch's id range are read (the range filter reaches Parquet statistics).
-    The rows to append are materialised before the write, so the returned
-    DataFrame does not change when the table does.
+    or replayed batch appends nothing new.  Stored ids are looked up only
+    within the batch's id range of each topic partition: appended files are
+    sorted by id, so Parquet statistics skip every row group outside those
+    ranges and the lookup does not grow with the table.  The rows to append
+    are materialised before the write, so the returned DataFrame does not
+    change when the table does.
     """
     spark = batch.sparkSession
     rows = batch.dropDuplicates(["txn_id"])
     current = read_if_present(spark, target)
     others = list(existing) + ([current] if current is not None else [])
     if others:
-        bounds = rows.agg(F.min("txn_id").alias("lo"), F.max("txn_id").alias("hi")).first()
-        if bounds["lo"] is None:
-            return rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).withColumn(
-                "stored_at", F.current_timestamp()).select(*STORED_COLUMNS)
-        ids = None
-        for t in others:
-            part = t.select("txn_id").where(F.col("txn_id").between(bounds["lo"], bounds["hi"]))
-            ids = part if ids is None else ids.unionByName(part)
-        rows = rows.join(ids.distinct(), "txn_id", "left_anti")
+        ranges = _id_ranges(rows)
+        if ranges:
+            cond = None
+            for lo, hi in ranges:
+                c = F.col("txn_id").between(lo, hi)
+                cond = c if cond is None else cond | c
+            ids = None
+            for t in others:
+                part = t.select("txn_id").where(cond)
+                ids = part if ids is None else ids.unionByName(part)
+            rows = rows.join(ids.distinct(), "txn_id", "left_anti")
     out = materialize(rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
                       .withColumn("stored_at", F.current_timestamp())
                       .select(*STORED_COLUMNS), "sink-batch")
     if not out.isEmpty():
-        out.write.mode("append").partitionBy("batch_id").parquet(target)
+        (out.sortWithinPartitions("txn_id")
+         .write.mode("append").partitionBy("batch_id").parquet(target))
     return out
 
 
