@@ -9,10 +9,11 @@ fraud breakdown by category and the reconciliation report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysift.functions.timeparts import SIX_HOURS
 from paysift.operators import sketches, windows
-from paysift.operators.stored import STORED_COLUMNS
+from paysift.operators.stored import STORED_COLUMNS, dedup_stored
 from paysift.plans.sqlparts import WE, WS, pct
 from paysift.sources.tables import stored_table
 
@@ -144,3 +145,47 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_users(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     return sketches.heavy_hitters(stored_table(spark, data_dir), share)
+
+
+def fraud_by_location(spark: SparkSession, data_dir: str, duration=SIX_HOURS) -> DataFrame:
+    """Per window and exact location text, fraud attempts (fraud rows with a
+    non-null flag); locations without fraud rows are absent, null locations
+    are left out."""
+    stored = stored_table(spark, data_dir)
+    fraud = windows.fraud_rows(stored).where("location IS NOT NULL")
+    return (windows.timed(fraud, duration)
+            .groupBy(*windows.WINDOW_COLUMNS, "location")
+            .agg(F.count("fraud_flag").alias("fraud_attempts")))
+
+
+FRAUD_BY_LOCATION_SQL = f"""
+SELECT {WS} AS window_start, {WE} AS window_end, location, count(fraud_flag) AS fraud_attempts
+FROM scored_txns
+WHERE "timestamp" IS NOT NULL AND location IS NOT NULL AND fraud_flag IS DISTINCT FROM 'NORMAL'
+GROUP BY 1, 2, 3
+"""
+
+
+def user_home_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the location of most of their validated transactions (one
+    row per transaction id; ties go to the smaller location text), with
+    that location's count and the user's total.  Counting per (user,
+    location) first keeps a hot user's rows combined map-side."""
+    legit = windows.validated_rows(dedup_stored(stored_table(spark, data_dir))).where(
+        "user_id IS NOT NULL AND location IS NOT NULL")
+    per_place = legit.groupBy("user_id", "location").agg(F.count(F.lit(1)).alias("n"))
+    top = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("location").alias("location")))
+    return (per_place.groupBy("user_id")
+            .agg(top.alias("b"), F.sum("n").alias("validated_transactions"))
+            .select("user_id", F.col("b.location").alias("home_location"),
+                    (-F.col("b.neg_n")).alias("home_transactions"), "validated_transactions"))
+
+
+USER_HOME_LOCATION_SQL = """
+WITH d AS (SELECT * FROM scored_txns QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY batch_id, stored_at) = 1),
+p AS (SELECT user_id, location, count(*) AS n FROM d
+      WHERE fraud_flag = 'NORMAL' AND user_id IS NOT NULL AND location IS NOT NULL GROUP BY 1, 2)
+SELECT user_id, arg_min(location, (-n, location)) AS home_location, max(n) AS home_transactions,
+       sum(n) AS validated_transactions
+FROM p GROUP BY user_id
+"""

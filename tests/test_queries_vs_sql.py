@@ -23,6 +23,8 @@ CASES = [
     (reports.reconciliation_report, reports.RECONCILIATION_REPORT_SQL),
     (reports.distinct_users_per_window, reports.DISTINCT_USERS_PER_WINDOW_SQL),
     (reports.late_stored_rows, reports.LATE_STORED_ROWS_SQL),
+    (reports.fraud_by_location, reports.FRAUD_BY_LOCATION_SQL),
+    (reports.user_home_location, reports.USER_HOME_LOCATION_SQL),
     (maintenance.dedup_stored_rows, maintenance.DEDUP_STORED_ROWS_SQL),
     (maintenance.stored_duplicates, maintenance.STORED_DUPLICATES_SQL),
     (maintenance.user_fraud_summary, maintenance.USER_FRAUD_SUMMARY_SQL),
