@@ -47,7 +47,7 @@ def snapshot(stored: DataFrame, folder: str, start=None, end=None, duration=SIX_
     if only is not None:
         rows = rows.join(F.broadcast(only.select("window_start")), "window_start", "left_semi")
     path = join_path(folder, "snapshot")
-    _keyed(rows).write.mode("overwrite").partitionBy("window_key").parquet(path)
+    _keyed(rows).write.partitionBy("window_key").parquet(path)
     return stored.sparkSession.read.parquet(path)
 
 

@@ -21,13 +21,14 @@ ANCHORS_SAVED_AT = "2026-03-26T07:13:20Z"
 def dedup_stored_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One row per transaction id, as an idempotent merge would have stored it.
 
-    With ``out`` the cleaned table is written there (a new table that
-    replaces the old one for later readers); the returned DataFrame reads it.
+    With ``out`` the cleaned table is written there as a new table (the
+    folder must not exist yet) for later readers to switch to; the returned
+    DataFrame reads it.
     """
     result = stored.dedup_stored(stored_table(spark, data_dir))
     if out is None:
         return result
-    result.write.mode("overwrite").parquet(out)
+    result.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -89,13 +90,14 @@ def merge_anchor_state(spark: SparkSession, data_dir: str, since=ANCHORS_SAVED_A
                        out: str | None = None) -> DataFrame:
     """Saved anchors upserted with rows stored after ``since``.
 
-    With ``out`` the merged state is written as the new anchors table.
+    With ``out`` the merged state is written there as the new anchors table
+    (the folder must not exist yet).
     """
     merged = stored.merge_anchors(saved_anchors(spark, data_dir), stored_table(spark, data_dir),
                                   instant(since))
     if out is None:
         return merged
-    merged.write.mode("overwrite").parquet(out)
+    merged.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -21,11 +21,12 @@ def decode_wire(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Records lacking a usable user id or event time, with position, raw
-    text and reason.  With ``out`` they are also written to that folder."""
+    text and reason.  With ``out`` they are also written to that folder, which
+    must not exist yet."""
     rejects = topic.reject_rows(topic_records_to_decode(spark, data_dir))
     if out is None:
         return rejects
-    rejects.write.mode("overwrite").parquet(out)
+    rejects.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

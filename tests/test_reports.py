@@ -15,7 +15,8 @@ DAY = datetime(2026, 5, 7, tzinfo=timezone.utc)
 
 
 def build(window_start, total, fraud_by_category):
-    """Rows of one window: the given fraud rows per category, the rest NORMAL."""
+    """Made-up rows of one window: the given fraud rows per category, the
+    rest NORMAL."""
     rows, n = [], 0
     for category, k in fraud_by_category.items():
         for _ in range(k):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paysift.functions import wire
 from paysift.operators import topic
 
+# A made-up payload in the wire format; the tests vary one field at a time.
 GOOD = {"user_id": 1042, "timestamp": "2026-05-07T21:04:00.123456",
         "merchant_category": ["food"], "amount": 42.5, "location": "UK"}
 
@@ -59,6 +60,7 @@ def test_timestamps(spark):
 
 
 def test_invalid_records_and_reasons(spark):
+    # Deliberately broken payloads, made up for the test.
     payloads = [variant(user_id="7"), variant(user_id=3_000_000_000), variant(timestamp="bad"),
                 "not json", None, variant()[:30], variant(user_id=None), variant()]
     rej = {r.offset: r.reason for r in topic.reject_rows(records(spark, payloads)).collect()}
