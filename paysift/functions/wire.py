@@ -92,24 +92,6 @@ def payload_fields() -> list[Column]:
     ]
 
 
-def decoded_fields(text: Column) -> list[Column]:
-    """Typed transaction fields of one payload text (single projection)."""
-    parsed = F.from_json(text, WIRE_SCHEMA)
-    readable = parsed.isNotNull() & F.rtrim(text).endswith("}")
-
-    def field(name: str) -> Column:
-        return F.when(readable, parsed.getField(name))
-
-    return [
-        field("user_id").alias("user_id"),
-        parse_event_time(field("timestamp")).alias("timestamp"),
-        F.concat_ws(",", field("merchant_category")).alias("merchant_category"),
-        F.when(~text.rlike(_QUOTED_AMOUNT), field("amount")).alias("amount"),
-        F.when(text.rlike(_QUOTED_LOCATION), field("location")).alias("location"),
-        readable.alias("_readable"),
-    ]
-
-
 def txn_id(partition: Column, offset: Column) -> Column:
     """Transaction id from the topic position: partition * 2^40 + offset."""
     return partition.cast("long") * F.lit(PARTITION_SHIFT) + offset

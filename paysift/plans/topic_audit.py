@@ -5,7 +5,6 @@ arrivals and re-encoding stored rows for republishing."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paysift.functions import wire
 from paysift.operators import topic
@@ -68,8 +67,3 @@ def publish(records: DataFrame, servers: str, topic_name: str = "transactions")
     """
     (records.select("key", "value").write.format("kafka")
      .option("kafka.bootstrap.servers", servers).option("topic", topic_name).save())
-
-
-def landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic.landed(topic_records(spark, data_dir)).select(
-        "partition", "offset", "arrival", F.col("payload"))

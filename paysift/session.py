@@ -94,16 +94,3 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = run_folder(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python's own I/O can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:") and os.path.isabs(local_path(path))
