@@ -257,3 +257,18 @@ def test_state_expires_after_idle_processing_time(spark, tmp_path):
     got = {r.txn_id: r.fraud_flag for r in spark.read.parquet(str(out)).collect()}
     # The anchor was forgotten while the user was idle, so the UK row is NORMAL.
     assert got == {1: "NORMAL", 2: "NORMAL"}
+
+
+def test_repair_cascades_through_many_chunks(spark):
+    """A made-up user cycling through three places every 30 s: a chunk that
+    starts on the second or third place and is folded from no anchor never
+    re-converges with the true fold, so chunk exits depend on their entries
+    and repairs must cascade chunk by chunk through several rounds."""
+    rows = [(i, 1, BASE + timedelta(seconds=30 * i), 10.0, ("USA", "UK", "Japan")[i % 3])
+            for i in range(240)]
+    rows += [(1000 + i, 2, BASE + timedelta(seconds=i), 10.0, "USA") for i in range(20)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    want = brute_force(rows)
+    assert sum(v == "FRAUD" for v in want.values()) == 160
+    got = {r.txn_id: r.fraud_flag for r in score(df, chunks=6).collect()}
+    assert got == want
