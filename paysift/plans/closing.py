@@ -47,7 +47,12 @@ def snapshot(stored: DataFrame, folder: str, start=None, end=None, duration=SIX_
     if only is not None:
         rows = rows.join(F.broadcast(only.select("window_start")), "window_start", "left_semi")
     path = join_path(folder, "snapshot")
-    _keyed(rows).write.partitionBy("window_key").parquet(path)
+    # Range-partition on (window, id): each task covers a contiguous run of
+    # windows (few files per window) and a large window is still split
+    # across tasks by id.
+    (_keyed(rows).repartitionByRange(int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                                     "window_start", "txn_id")
+     .write.partitionBy("window_key").parquet(path))
     return stored.sparkSession.read.parquet(path)
 
 
@@ -111,7 +116,7 @@ def write_category_files(text: DataFrame, out: str) -> None:
 
 
 # Window exports submitted to Spark at the same time (independent jobs).
-CONCURRENT_EXPORTS = 8
+CONCURRENT_EXPORTS = 16
 
 
 def export_windows(snap: DataFrame, keys: list[str], out: str) -> None:
