@@ -28,7 +28,7 @@ from paysift.operators import runs, windows
 from paysift.session import run_folder, use_utc
 from paysift.sources.files import write_text
 from paysift.sources.tables import export_runs, stored_table
-from paysift.streaming.sinks import join_path
+from paysift.streaming.sinks import join_path, read_or_empty
 
 EXPORT_COLUMNS = ["user_id", "timestamp", "merchant_category", "amount", "location", "fraud_flag"]
 RECONCILIATION_HEADER = ("window_start,window_end,total_ingress_count,validated_count,fraud_count,"
@@ -47,13 +47,14 @@ def snapshot(stored: DataFrame, folder: str, start=None, end=None, duration=SIX_
     if only is not None:
         rows = rows.join(F.broadcast(only.select("window_start")), "window_start", "left_semi")
     path = join_path(folder, "snapshot")
+    keyed = _keyed(rows)
     # Range-partition on (window, id): each task covers a contiguous run of
     # windows (few files per window) and a large window is still split
     # across tasks by id.
-    (_keyed(rows).repartitionByRange(int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                                     "window_start", "txn_id")
+    (keyed.repartitionByRange(int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                              "window_start", "txn_id")
      .write.partitionBy("window_key").parquet(path))
-    return stored.sparkSession.read.parquet(path)
+    return read_or_empty(stored.sparkSession, path, keyed.schema)
 
 
 def _csv_field(v: str | None) -> str:

@@ -87,7 +87,10 @@ def pipeline() -> Pipeline:
 
 
 def train(feats: DataFrame) -> PipelineModel:
-    return pipeline().fit(feats.where(~F.col("is_holdout")))
+    training = feats.where(~F.col("is_holdout"))
+    if training.isEmpty():
+        raise ValueError("no stored transactions with a user and an event time to train on")
+    return pipeline().fit(training)
 
 
 def holdout_auc(model: PipelineModel, feats: DataFrame) -> float:

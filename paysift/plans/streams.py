@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paysift.functions import wire
@@ -21,9 +22,11 @@ from paysift.functions.rules import FRAUD, NORMAL
 from paysift.functions.timeparts import SIX_HOURS
 from paysift.operators import topic, windows
 from paysift.session import run_folder, use_utc
-from paysift.sources.tables import offset_commits, saved_anchors, stored_table, topic_records, topic_records_to_decode
+from paysift.sources.tables import (STORED_SCHEMA, offset_commits, saved_anchors, stored_table, topic_records,
+                                    topic_records_to_decode)
 from paysift.streaming.scorer import score_stream
-from paysift.streaming.sinks import append_exactly_once, current_totals, join_path, write_partial
+from paysift.streaming.sinks import (append_exactly_once, current_totals, join_path, read_or_empty,
+                                    write_partial)
 from paysift.streaming.source import topic_file_stream
 
 STREAM_SCORED = ["txn_id", "user_id", "timestamp", "merchant_category", "amount", "location",
@@ -64,10 +67,11 @@ def stream_ingest(spark: SparkSession, data_dir: str, folder: str | None = None)
     """Land every topic record unchanged (position, arrival, payload text)."""
     root = _folder(spark, "stream-ingest", folder)
     out = join_path(root, "records")
-    q = (_writer(topic.landed(topic_file_stream(spark, data_dir)), join_path(root, "checkpoint"), None)
+    landed = topic.landed(topic_file_stream(spark, data_dir))
+    q = (_writer(landed, join_path(root, "checkpoint"), None)
          .format("parquet").option("path", out).start())
     finish(q)
-    return spark.read.parquet(out)
+    return read_or_empty(spark, out, landed.schema)
 
 
 def score_stream_job(spark: SparkSession, data_dir: str, folder: str | None = None,
@@ -79,7 +83,7 @@ def score_stream_job(spark: SparkSession, data_dir: str, folder: str | None = No
     q = (_writer(scored, join_path(root, "checkpoint"), None)
          .format("parquet").option("path", out).start())
     finish(q)
-    return _as_int_user(spark.read.parquet(out), STREAM_SCORED)
+    return _as_int_user(read_or_empty(spark, out, scored.schema), STREAM_SCORED)
 
 
 def stream_throughput(spark: SparkSession, data_dir: str, folder: str | None = None,
@@ -94,7 +98,8 @@ def stream_throughput(spark: SparkSession, data_dir: str, folder: str | None = N
     q = (_writer(counts, join_path(root, "checkpoint"), None, mode="update")
          .foreachBatch(lambda df, bid: write_partial(df, bid, log)).start())
     finish(q)
-    updates = spark.read.parquet(log)
+    updates = read_or_empty(spark, log, T.StructType(
+        counts.schema.fields + [T.StructField("batch_id", T.LongType())]))
     return (updates.groupBy("bucket_start", "bucket_end")
             .agg(F.max_by("transactions", "batch_id").alias("transactions")))
 
@@ -132,8 +137,12 @@ def stream_window_counts(spark: SparkSession, data_dir: str, folder: str | None
     """Per-window ingress, validated and fraud counts, updated per micro-batch."""
     root = _folder(spark, "stream-counters", folder)
     counts_path, _ = _run_counters(spark, data_dir, root, duration)
+    schema = T.StructType([T.StructField("window_start", T.TimestampType()),
+                           T.StructField("window_end", T.TimestampType()),
+                           *[T.StructField(c, T.LongType()) for c in
+                             ("total_ingress_count", "validated_count", "fraud_count", "batch_id")]])
     return current_totals(spark, counts_path, windows.WINDOW_COLUMNS,
-                          ["total_ingress_count", "validated_count", "fraud_count"])
+                          ["total_ingress_count", "validated_count", "fraud_count"], schema)
 
 
 def stream_fraud_by_category(spark: SparkSession, data_dir: str, folder: str | None = None,
@@ -141,8 +150,13 @@ def stream_fraud_by_category(spark: SparkSession, data_dir: str, folder: str | N
     """Per-window fraud attempts by category, updated per micro-batch."""
     root = _folder(spark, "stream-counters", folder)
     _, category_path = _run_counters(spark, data_dir, root, duration)
+    schema = T.StructType([T.StructField("window_start", T.TimestampType()),
+                           T.StructField("window_end", T.TimestampType()),
+                           T.StructField("merchant_category", T.StringType()),
+                           T.StructField("fraud_attempts", T.LongType()),
+                           T.StructField("batch_id", T.LongType())])
     return current_totals(spark, category_path, [*windows.WINDOW_COLUMNS, "merchant_category"],
-                          ["fraud_attempts"])
+                          ["fraud_attempts"], schema)
 
 
 def start_scoring(source: DataFrame, stored_path: str, checkpoint: str,
@@ -179,7 +193,7 @@ def stream_score_store(spark: SparkSession, data_dir: str, folder: str | None =
     for q in start_scoring(topic_file_stream(spark, data_dir), stored_path,
                            join_path(root, "checkpoint"), rejects_path=join_path(root, "rejects")):
         finish(q)
-    return _as_int_user(spark.read.parquet(stored_path), STORED_SCORED)
+    return _as_int_user(read_or_empty(spark, stored_path, STORED_SCHEMA), STORED_SCORED)
 
 
 def stream_resume(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -204,7 +218,7 @@ def stream_resume(spark: SparkSession, data_dir: str, folder: str | None = None)
 
     q = _writer(scored, join_path(root, "checkpoint"), None).foreachBatch(per_batch).start()
     finish(q)
-    return _as_int_user(spark.read.parquet(out), STORED_SCORED)
+    return _as_int_user(read_or_empty(spark, out, scored.select(*STORED_SCORED).schema), STORED_SCORED)
 
 
 # Batch id under which a resumed batch is appended when none is given.

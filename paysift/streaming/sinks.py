@@ -35,6 +35,14 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if _exists(spark, path) else None
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read an output folder with its known schema; an output that never
+    received a row (no files, or no folder at all) reads as empty."""
+    if _exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def _id_ranges(rows: DataFrame) -> list[tuple[int, int]]:
     """Per topic partition (the high bits of ``txn_id``), the batch's id
     range: one small row per partition."""
@@ -89,9 +97,10 @@ def write_partial(counts: DataFrame, batch_id: int, target: str) -> None:
      .write.mode("overwrite").partitionBy("batch_id").parquet(target))
 
 
-def current_totals(spark: SparkSession, target: str, keys: list[str], values: list[str]) -> DataFrame:
+def current_totals(spark: SparkSession, target: str, keys: list[str], values: list[str],
+                   schema=None) -> DataFrame:
     """Current value of per-key counters kept as per-batch partials."""
-    partials = spark.read.parquet(target)
+    partials = read_or_empty(spark, target, schema) if schema is not None else spark.read.parquet(target)
     return partials.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
 
 

@@ -56,3 +56,19 @@ def test_laws_on_odd_tables(spark, odd):
     merged = by_window.join(untimed, "merchant_category", "full_outer").select(
         "merchant_category", (F.coalesce("n", F.lit(0)) + F.coalesce("m", F.lit(0))).alias("s"))
     assert {r.merchant_category: r.s for r in merged.collect()} == total
+
+
+def test_jobs_run_on_empty_tables(spark, tmp_path):
+    import pyarrow.parquet as pq
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for t in ("txn_messages", "scored_txns", "anchors", "offset_commits", "export_runs"):
+        pq.write_table(pq.read_table(os.path.join(source, f"{t}.parquet")).slice(0, 0),
+                       str(tmp_path / f"{t}.parquet"))
+    for name, job in jobs():
+        if name == "model.fraud_flag_classifier":
+            with pytest.raises(ValueError):
+                job(spark, str(tmp_path))
+            continue
+        assert job(spark, str(tmp_path)).count() >= 0, name
+    assert rescoring.rule_breakdown(spark, str(tmp_path)).count() == 4
+    assert dashboard.total_processed(spark, str(tmp_path)).first().total == 0
