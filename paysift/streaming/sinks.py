@@ -2,9 +2,9 @@
 
 The stored table is a Parquet dataset partitioned by ``batch_id``.  Appending
 a micro-batch is exactly-once: rows whose ``txn_id`` is already stored (under
-any batch) are skipped, and the batch's own partition is written with dynamic
-partition overwrite, so a retried batch replaces its earlier attempt instead
-of adding to it.
+any batch, a retried attempt of this one included) are skipped, so a retried
+or replayed batch adds nothing; a failed attempt commits nothing, because
+each append is a single Spark write job.
 
 Per-window counters are kept the same way: each micro-batch writes its own
 partial counts under its ``batch_id`` (replaced on retry), and the current
