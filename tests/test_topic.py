@@ -92,3 +92,32 @@ def test_idle_state_expiry_lists_long_gaps(spark, sf01):
     ref = (d.select("txn_id", "arrival", F.lag("arrival").over(w).alias("p"))
            .where((F.unix_micros("arrival") - F.unix_micros("p")) > 600_000_000))
     assert {r.txn_id for r in out} == {r.txn_id for r in ref.collect()}
+
+
+def test_expiry_verdict_effect_matches_brute_force(spark, sf01):
+    valid = rescoring.topic_transactions(spark, sf01).where(
+        "user_id IS NOT NULL AND timestamp IS NOT NULL").collect()
+    rows = sorted(valid, key=lambda r: (r.user_id, r.arrival, r.partition, r.offset))
+    want, plain = {}, {}
+    last_user, anchor, anchor_plain, last_arrival = None, None, None, None
+    for r in rows:
+        if r.user_id != last_user:
+            last_user, anchor, anchor_plain, last_arrival = r.user_id, None, None, None
+        if last_arrival is not None and (r.arrival - last_arrival).total_seconds() > 600:
+            anchor = None
+        last_arrival = r.arrival
+        for kind in ("expiry", "plain"):
+            a = anchor if kind == "expiry" else anchor_plain
+            hv = r.amount is not None and r.amount == r.amount and r.amount > 5000
+            il = (a is not None and a[0] not in (None, "") and r.location != a[0]
+                  and (r.timestamp - a[1]).total_seconds() <= 600)
+            (want if kind == "expiry" else plain)[r.txn_id] = "FRAUD" if hv or il else "NORMAL"
+            if not (hv or il):
+                if kind == "expiry":
+                    anchor = (r.location, r.timestamp)
+                else:
+                    anchor_plain = (r.location, r.timestamp)
+    expected = {t for t in want if want[t] != plain[t]}
+    got = {r.txn_id: (r.without_expiry, r.with_expiry) for r in rescoring.expiry_verdict_effect(spark, sf01).collect()}
+    assert set(got) == expected
+    assert all(got[t] == (plain[t], want[t]) for t in got)
