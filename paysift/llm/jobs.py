@@ -7,13 +7,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm import exact_copies, packing
+from paysift.llm import byte_repeats, exact_copies, line_windows, near_copies, order_sketch, packing, pieces, pseudonyms, quality, word_repeats
 from paysift.llm.arrays import documents
 
 
+# Pseudonyms of other keys can't be linked with these; production runs set their own.
+KEY_VARIABLE = "PSEUDONYM_KEY"
+
+
+def pseudonym_key() -> str:
+    return os.environ.get(KEY_VARIABLE, "corpus")
+
+
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -29,3 +37,62 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.packed(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
     return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset", "queue")
+
+
+def sketch_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-sensitive fingerprints, measured on half-replaced texts."""
+    sketches = order_sketch.order_sketches(documents(spark, data_dir))
+    return sketches.select(F.col("id").alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                           "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def encode_varied_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode the corpus with merge-dropout and confirm that it decodes."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = pieces.encode_pieces(documents(spark, data_dir), model)
+    return pieces.decode_pieces(encoded, model).select(
+        F.col("id").alias("doc_id"), "pieces", F.size("pieces").alias("n_pieces"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop passages of three and more lines that came before in the corpus."""
+    cleaned = line_windows.remove_repeated_lines(documents(spark, data_dir))
+    return cleaned.select("doc_id", "text", "lines_before", "lines_removed")
+
+
+def pseudonymise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace personal data in all texts by linked pseudonyms."""
+    return pseudonyms.pseudonymised(documents(spark, data_dir), pseudonym_key()).select(
+        "doc_id", "text", "values_replaced")
+
+
+def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate every document by its text and its site; say which to keep."""
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
+    return quality.rate_documents(documents(spark, data_dir), labels).select(
+        "doc_id", "source", "lang", "low_quality", "toxic", "keep")
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share most of their runs of three words."""
+    return near_copies.near_copies(documents(spark, data_dir), shingle_words=3, percent=85) \
+        .withColumnRenamed("id", "doc_id")
+
+
+def _removed(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+
+
+def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop all strings of 100 bytes and more that came before in the corpus."""
+    return byte_repeats.remove_repeated_bytes(documents(spark, data_dir)).select(
+        F.col("id").alias("doc_id"), F.col("size").alias("n_bytes"), _removed(F.col("removed")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop all passages of 13 words and more that earlier documents have."""
+    return word_repeats.remove_repeated_words(documents(spark, data_dir)).select(
+        F.col("id").alias("doc_id"), F.col("size").alias("n_words"), _removed(F.col("removed")).alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"))
