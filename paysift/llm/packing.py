@@ -30,7 +30,9 @@ WINDOW_SEQUENCES = 32
 LEAST_SHARE = 1 / 128
 SMALL_SOURCES = ""
 END_ID = 1
-MEMO_WORDS = 500_000
+MEMO_WORDS = 300_000
+# Queue offsets are sent to all tasks up to this many; beyond it they are joined.
+BROADCAST_OFFSETS = 200_000
 # Characters at which Python splits words but the tokenizer does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -94,6 +96,12 @@ class WordTokenizer:
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, with the words it knows."""
+    return WordTokenizer(path)
+
+
 def tokenized(docs: DataFrame, tokenizer_file: str, queues: list[str], id_col: str, text_col: str,
               source_col: str) -> DataFrame:
     """One row per document with its ids and its place in its task's part of
@@ -101,7 +109,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, queues: list[str], id_col: s
     named = set(queues)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = word_tokenizer(tokenizer_file)
         narrow = tokenizer.full.get_vocab_size() <= 1 << 16
         part = TaskContext.get().partitionId()
         served: dict[str, int] = {}
@@ -263,6 +271,8 @@ def packed(docs: DataFrame, tokenizer_file: str, mixture: dict[str, float] | Non
                  own.column(2), pa.array(at // SEQUENCE), pa.array(at % SEQUENCE), pa.array(ids, pa.binary())],
                 names=["id", "queue", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
+    if len(queues) * tokens.rdd.getNumPartitions() <= BROADCAST_OFFSETS:
+        bases = F.broadcast(bases)
     placed = tokens.join(bases, ["queue", "part"]).select(
         "id", "queue", (F.col("base") + F.col("before")).alias("position"), "n_tokens", "ids")
     return placed.mapInArrow(place, "id long, queue string, start long, length long, doc_tokens long, "
