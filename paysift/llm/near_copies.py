@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.arrays import NO_ID, cut_lineage, mix
+from paysift.llm.arrays import NO_ID, cut_lineage, mix, slices
 
 COORDINATES = 48
 # Texts with a similarity of 0.85 agree in 41 coordinates on average, and in
@@ -196,7 +196,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                         F.col(f"`{text_col}`").cast("string").alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes, names, values, marks = [], [], [], []
             for text in batch.column("text").to_pylist():
                 items = shingles((text or "").encode(), shingle_words)
@@ -233,7 +233,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     sized = groups.join(groups.groupBy("root").agg(F.count("*").alias("n")), "root")
 
     def collect_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             items = [shingles((t or "").encode(), shingle_words).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "root", "n")), pa.array(items, pa.binary())],
                                              names=["id", "root", "n", "items"])

@@ -9,6 +9,7 @@ always gives the same segmentation and another seed another one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ SPACE = "▁"
 DROPOUT = 0.1
 # Texts are turned into 32-bit characters and ranks, so slices are small.
 SLICE_BYTES = 1 << 17
+# Rows whose pieces are Python integers at once.
+DECODED_ROWS = 64
 _NEVER = np.int64(np.iinfo(np.int64).max)
 _NONE = np.int64(np.iinfo(np.int32).max)
 _PLACE = np.int64(0xFFFFFFFF)
@@ -173,6 +176,12 @@ class PieceModel:
         return b"".join(map(self.bytes_of.__getitem__, ids))[1:].decode()
 
 
+@lru_cache(maxsize=1)
+def piece_model(path: str) -> PieceModel:
+    """One model for all tasks of a Python worker."""
+    return PieceModel(path)
+
+
 def encode_pieces(docs: DataFrame, model_file: str, seed: int = 0, dropout: float = DROPOUT,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode texts as piece ids: ``id``, ``text`` and ``pieces`` (array of int).
@@ -183,7 +192,7 @@ def encode_pieces(docs: DataFrame, model_file: str, seed: int = 0, dropout: floa
     do rows that repeat an id and a text.  Other columns are ignored.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_file)
+        model = piece_model(model_file)
         for batch in slices(batches, limit=SLICE_BYTES):
             keys = mix(id_array(batch.column("id")).astype(np.uint64) + mix(np.array([seed], np.uint64)))
             ids, counts = model.segment([t or "" for t in batch.column("text").to_pylist()], keys, dropout)
@@ -200,8 +209,8 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``decoded``, the text that ``pieces`` spell; null pieces spell
     an empty text."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_file)
-        for batch in batches:
+        model = piece_model(model_file)
+        for batch in (b.slice(i, DECODED_ROWS) for b in batches for i in range(0, b.num_rows, DECODED_ROWS)):
             texts = [model.text(ids or []) for ids in batch.column("pieces").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=[*batch.schema.names, "decoded"])

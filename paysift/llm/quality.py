@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysift.llm.arrays import cut_lineage
+from paysift.llm.arrays import cut_lineage, slices
 
 # The classifier is fitted on about this many labelled documents at most.
 SAMPLE_DOCUMENTS = 20_000
@@ -105,7 +105,7 @@ def _lexicon(sample: DataFrame) -> dict[bytes, float]:
     """Words that set toxic texts apart.  Near copies would lend weight to any
     word they share, so texts count once for each value of a small sketch."""
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows, kinds, sketches = [], [], []
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 own = list(set(words_of((text or "").encode())))
@@ -138,7 +138,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = Classifier(np.zeros(0), np.zeros(0), lexicon, np.zeros(0)).toxic_marks
-        for batch in batches:
+        for batch in slices(batches):
             texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
             rows = [[*measures(t, w), *marks(w)] for t in texts for w in (words_of(t),)]
             yield pa.RecordBatch.from_arrays([batch.column("quality"), batch.column("toxic"),
@@ -158,7 +158,7 @@ def rated(docs: DataFrame, model: Classifier | None, text_col: str = "text") ->
     schema = T.StructType([*docs.schema.fields, *(T.StructField(n, T.DoubleType()) for n in ODDS)])
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, text_col):
             texts = [(t or "").encode() for t in batch.column(text_col).to_pylist()]
             odds = model.evidence(texts) if texts and model else [np.full(len(texts), -12.0)] * 2
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, odds)], names=schema.names)
