@@ -30,7 +30,7 @@ WINDOW_SEQUENCES = 32
 LEAST_SHARE = 1 / 128
 SMALL_SOURCES = ""
 END_ID = 1
-MEMO_WORDS = 300_000
+MEMO_WORDS = 250_000
 # Queue offsets are sent to all tasks up to this many; beyond it they are joined.
 BROADCAST_OFFSETS = 200_000
 # Characters at which Python splits words but the tokenizer does not.
@@ -48,8 +48,11 @@ class WordTokenizer:
         # For lower-case words of letters alone, the rules before the merges do nothing.
         self.plain = Tokenizer.from_str(self.full.to_str())
         self.plain.normalizer = None
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        # Words used since the last clearing, and those known before it.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @staticmethod
     def _pack(encodings) -> list[bytes]:
@@ -60,6 +63,15 @@ class WordTokenizer:
         return word.isalpha() and max(word) < "ɐ" and "İ" not in word \
             and unicodedata.is_normalized("NFC", word)
 
+    def _merge(self, words: list[str]) -> list[bytes]:
+        """Ids of plain words, encoded as one text."""
+        if not words:
+            return []
+        encoded = self.plain.encode(" ".join(words), add_special_tokens=False)
+        ids, of_word = np.array(encoded.ids, "<u4").tobytes(), np.array(encoded.word_ids)
+        starts = np.flatnonzero(np.append(True, of_word[1:] != of_word[:-1])) * 4
+        return [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])]
+
     def _learn(self, words: set[str]) -> None:
         """Add words; one that only ends in a comma or full stop reuses the
         ids of what stands before it."""
@@ -72,8 +84,10 @@ class WordTokenizer:
                     ended.append(word)
             else:
                 odd.append(word)
-        new = sorted({low for low in stems.values() if low not in self.known})
-        self.known.update(zip(new, self._pack(self.plain.encode_batch_fast(new, add_special_tokens=False))))
+        lows = set(stems.values()).difference(self.known)
+        new = list(lows.difference(self.older))
+        self.known.update((low, self.older[low]) for low in lows.intersection(self.older))
+        self.known.update(zip(new, self._merge(new)))
         for stem, low in stems.items():
             self.known[stem] = self.known[low]
         odd += [",", "."]
@@ -85,10 +99,12 @@ class WordTokenizer:
         split = [text.split() for text in texts]
         missing = set().union(*split).difference(self.known)
         if missing:
-            if len(self.known) + len(missing) > MEMO_WORDS:
-                self.known = {}
+            if len(self.known) > MEMO_WORDS:
+                self.older, self.known = self.known, {}
                 missing = set().union(*split)
-            self._learn(missing)
+            again = missing.intersection(self.older)
+            self.known.update((word, self.older[word]) for word in again)
+            self._learn(missing - again)
         ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for i, text in enumerate(texts):
             if _SEPARATORS.search(text):
