@@ -23,8 +23,6 @@ from paysift.llm.arrays import NO_ID, cut_lineage, id_array, shuffle_partitions,
 SEGMENT = np.dtype([("anchor", "<u8"), ("context", "<u8"), ("id", "<i8"), ("start", "<u4"), ("count", "u1")])
 WINDOW = np.dtype([("name", "<u8"), ("id", "<i8"), ("start", "<u4")])
 MARK = np.dtype([("id", "<i8"), ("start", "<u4"), ("count", "u1"), ("open", "?")])
-# Buckets for each shuffle partition, so that a task holds a part of its share.
-FINER = 4
 _PRIME = 2 ** 31 - 1
 
 
@@ -80,7 +78,8 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 def repeated_windows(texts: DataFrame, marker: Marker, across: bool) -> tuple[DataFrame, DataFrame, int]:
     """Texts (``id``, ``text``) and the marks of their repeated windows, both
     dealt over the same buckets by document, and the number of buckets."""
-    buckets = FINER * shuffle_partitions(texts.sparkSession)
+    # As many buckets as partitions: each bucket sends one row to each other one.
+    buckets = shuffle_partitions(texts.sparkSession)
     kind = "bucket int, records binary"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
