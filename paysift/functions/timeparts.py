@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MICROS = {
     "microsecond": 1, "millisecond": 1_000, "second": 1_000_000,
@@ -65,3 +66,17 @@ def utc_text(ts: Column, pattern: str) -> Column:
     """Render an instant as UTC wall-clock text whatever the session zone."""
     wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
     return F.date_format(wall, pattern)
+
+
+def timestamp_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)]
+
+
+def as_micros(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Timestamps as microseconds, for functions on pandas frames: pandas has
+    no dates after the year 2262."""
+    return df.withColumns({c: F.unix_micros(F.col(c)) for c in columns})
+
+
+def from_micros(df: DataFrame, columns: list[str]) -> DataFrame:
+    return df.withColumns({c: F.timestamp_micros(F.col(c)) for c in columns})

@@ -22,7 +22,7 @@ WIRE_SCHEMA = T.StructType([
     T.StructField("timestamp", T.StringType()),
     T.StructField("merchant_category", T.ArrayType(T.StringType())),
     T.StructField("amount", T.DoubleType()),
-    T.StructField("location", T.StringType()),
+    T.StructField("location", T.VariantType()),
 ])
 
 # Accepted event-time text: ISO-8601 date, 'T' or one space, hh:mm:ss with an
@@ -30,9 +30,8 @@ WIRE_SCHEMA = T.StructType([
 TIMESTAMP_PATTERN = (r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?"
                      r"(Z|[+-]\d{2}:\d{2})?$")
 
-# A field whose JSON value is a string: "name" : "  (not inside another string).
+# An amount given as text (not inside another string).
 _QUOTED_AMOUNT = r'(?<!\\)"amount"\s*:\s*"'
-_QUOTED_LOCATION = r'(?<!\\)"location"\s*:\s*"'
 
 # Multiplier that packs topic position into one transaction id.
 PARTITION_SHIFT = 1 << 40
@@ -70,24 +69,32 @@ def parse_payload(text: Column) -> Column:
     Spark never pushes a filter on a generator's output below the
     generator, so filtering decoded rows (``is_valid``) cannot copy the JSON
     parse into the filter once per reference: each payload is parsed once.
+
+    The text is parsed as the only element of an array, because the parser
+    passes over whatever follows a complete object at the top level.
     """
-    return F.inline(F.array(F.struct(text.alias("_text"), F.from_json(text, WIRE_SCHEMA).alias("_json"))))
+    return F.inline(F.array(F.struct(text.alias("_text"), F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(WIRE_SCHEMA)).alias("_json"))))
 
 
 def payload_fields() -> list[Column]:
     """Second step: typed fields from ``_json`` / ``_text``."""
     text = F.col("_text")
-    readable = F.col("_json").isNotNull() & F.rtrim(text).endswith("}")
+    only = F.try_element_at(F.col("_json"), F.lit(1))
+    readable = F.coalesce((F.size("_json") == 1) & only.isNotNull(), F.lit(False))
 
     def field(name: str) -> Column:
-        return F.when(readable, F.col("_json").getField(name))
+        return F.when(readable, only.getField(name))
+
+    # The parser also takes quoted "NaN" and "Infinity" for numbers.
+    amount, location = field("amount"), field("location")
+    odd = F.isnan(amount) | (F.abs(amount) == float("inf"))
 
     return [
         field("user_id").alias("user_id"),
         parse_event_time(field("timestamp")).alias("timestamp"),
         F.concat_ws(",", field("merchant_category")).alias("merchant_category"),
-        F.when(~text.rlike(_QUOTED_AMOUNT), field("amount")).alias("amount"),
-        F.when(text.rlike(_QUOTED_LOCATION), field("location")).alias("location"),
+        F.when(~odd | ~text.rlike(_QUOTED_AMOUNT), amount).alias("amount"),
+        F.when(F.schema_of_variant(location) == "STRING", location.cast("string")).alias("location"),
         readable.alias("_readable"),
     ]
 

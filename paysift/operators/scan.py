@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paysift.functions.timeparts import as_micros, from_micros, timestamp_columns
 from paysift.session import checkpoint_root, materialize, use_utc
 
 _FIELDS = [
@@ -65,6 +66,8 @@ def prior_max(df: DataFrame, key: str, order: Sequence[str], value: str,
     spark = use_utc(df.sparkSession)
     checkpoint_root(spark)
     n = int(chunks or spark.conf.get("spark.sql.shuffle.partitions"))
+    stamps = timestamp_columns(df)
+    df = as_micros(df, stamps)
     in_fields = [T.StructField(f.name, f.dataType, True) for f in df.schema.fields]
     schema = T.StructType(in_fields + _FIELDS)
     columns = schema.fieldNames()
@@ -94,4 +97,4 @@ def prior_max(df: DataFrame, key: str, order: Sequence[str], value: str,
                        F.greatest(F.col("_prior"), F.col("_carry"))).otherwise(F.col("_prior"))
     else:
         prior = F.col("_prior")
-    return rows.select(*df.columns, prior.alias("prior_max"))
+    return from_micros(rows.select(*df.columns, prior.alias("prior_max")), stamps)

@@ -46,7 +46,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysift.functions.rules import FRAUD, HIGH_VALUE_THRESHOLD, LOCATION_WINDOW, NORMAL
-from paysift.functions.timeparts import duration_us
+from paysift.functions.timeparts import as_micros, duration_us, from_micros, timestamp_columns
 from paysift.session import checkpoint_root, materialize, use_utc
 
 LONG_MIN = -(1 << 63)
@@ -329,7 +329,8 @@ def score(rows: DataFrame, threshold=HIGH_VALUE_THRESHOLD, within=LOCATION_WINDO
     # (payload decoding, de-duplication).  Rows that cannot be scored are
     # dropped after the write, so that filter reaches the Parquet reader
     # rather than being pushed into the upstream projections.
-    base = materialize(base, "scoring-input").where(
+    stamps = timestamp_columns(rows)
+    base = materialize(as_micros(base, stamps), "scoring-input").where(
         F.col("user_id").isNotNull() & F.col("_t").isNotNull())
     in_fields = [T.StructField(f.name, f.dataType, True) for f in base.schema.fields]
     out_schema = T.StructType(in_fields + RESULT_FIELDS + _CHUNK_FIELDS)
@@ -346,7 +347,7 @@ def score(rows: DataFrame, threshold=HIGH_VALUE_THRESHOLD, within=LOCATION_WINDO
         final = final.withColumn(
             c, F.when(F.col(f"_nan_{c}"), F.lit(float("nan")).cast(rows.schema[c].dataType))
             .otherwise(F.col(c)))
-    return (final.where("_kind = 0 AND NOT _mark")
+    return (from_micros(final, stamps).where("_kind = 0 AND NOT _mark")
             .withColumn("anchor_time", F.timestamp_micros(F.col("_anchor_us")))
             .select(*pass_cols, "is_high_value", "is_impossible_location", "fraud_flag",
                     "anchor_location", "anchor_time"))

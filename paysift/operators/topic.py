@@ -80,9 +80,10 @@ def resume_points(records: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def pending_records(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """Records at or past their partition's resume point."""
+    """Records at or past their partition's resume point.  The resume points
+    are one row for each topic partition, so they go to the records."""
     points = resume_points(records, commits).select("partition", "resume_offset")
-    return (records.join(points, "partition")
+    return (records.join(F.broadcast(points), "partition")
             .where(F.col("offset") >= F.col("resume_offset"))
             .drop("resume_offset"))
 

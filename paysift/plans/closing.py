@@ -19,6 +19,8 @@ category) reach the driver, to be written as the named CSV files.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from paysift.functions.rules import is_validated
 from paysift.functions.timeparts import BOUND_TEXT, FILE_STAMP, SIX_HOURS, utc_text
 from paysift.operators import runs, windows
 from paysift.session import run_folder, use_utc
-from paysift.sources.files import write_text
+from paysift.sources.files import exists, write_text
 from paysift.sources.tables import export_runs, stored_table
 from paysift.streaming.sinks import join_path, read_or_empty
 
@@ -103,7 +105,10 @@ def write_reconciliation_files(text: DataFrame, out: str) -> None:
         write_text(spark, join_path(out, r["file_name"]), f"{RECONCILIATION_HEADER}\n{body}\n")
 
 
-def write_category_files(text: DataFrame, out: str) -> None:
+def write_category_files(text: DataFrame, out: str, keys: Iterable[str] = ()) -> None:
+    """One file for each window with fraud rows.  Of the closed windows
+    ``keys``, one that has none any more keeps no outdated lines: a file that
+    an earlier run left is replaced by its header alone."""
     spark = text.sparkSession
     files: dict[str, list] = {}
     for r in text.collect():
@@ -114,6 +119,9 @@ def write_category_files(text: DataFrame, out: str) -> None:
                           ("merchant_category", "fraud_attempts", "window_start", "window_end"))
                  for r in rows]
         write_text(spark, join_path(out, name), CATEGORY_HEADER + "\n" + "\n".join(lines) + "\n")
+    for name in {f"fraud_by_category_{key}.csv" for key in keys} - files.keys():
+        if exists(spark, join_path(out, name)):
+            write_text(spark, join_path(out, name), CATEGORY_HEADER + "\n")
 
 
 # Window exports submitted to Spark at the same time (independent jobs).
@@ -149,7 +157,7 @@ def close(stored: DataFrame, out: str, start=None, end=None, generated_at=None,
     keys = [r["k"] for r in _keyed(report).select(F.col("window_key").alias("k")).collect()]
     export_windows(snap, keys, out)
     write_reconciliation_files(reconciliation_text(report), out)
-    write_category_files(category_text(by_category), out)
+    write_category_files(category_text(by_category), out, keys)
     return report
 
 

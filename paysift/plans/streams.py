@@ -22,8 +22,7 @@ from paysift.functions.rules import FRAUD, NORMAL
 from paysift.functions.timeparts import SIX_HOURS
 from paysift.operators import topic, windows
 from paysift.session import run_folder, use_utc
-from paysift.sources.tables import (STORED_SCHEMA, offset_commits, saved_anchors, stored_table, topic_records,
-                                    topic_records_to_decode)
+from paysift.sources.tables import (STORED_SCHEMA, offset_commits, saved_anchors, stored_table, topic_records)
 from paysift.streaming.scorer import score_stream
 from paysift.streaming.sinks import (append_exactly_once, current_totals, join_path, read_or_empty,
                                     write_partial)
@@ -33,13 +32,11 @@ STREAM_SCORED = ["txn_id", "user_id", "timestamp", "merchant_category", "amount"
                  "is_high_value", "is_impossible_location", "fraud_flag"]
 STORED_SCORED = ["txn_id", "user_id", "timestamp", "merchant_category", "amount", "location", "fraud_flag"]
 
-# Upper bound on waiting for a bounded run.
-RUN_TIMEOUT_S = 1800
 
-
-def finish(query: StreamingQuery, timeout_s: int = RUN_TIMEOUT_S) -> None:
-    """Wait for an ``availableNow`` query to drain; fail loudly if it does not."""
-    if not query.awaitTermination(timeout_s):
+def finish(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for an ``availableNow`` query to drain: by default however long it
+    takes, else with an error after ``timeout_s``."""
+    if query.awaitTermination(timeout_s) is False:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
     if query.exception() is not None:
@@ -257,7 +254,7 @@ def idle_state_expiry(spark: SparkSession, data_dir: str, state_ttl="10 minutes"
     """
     from paysift.functions.timeparts import duration_us
     from paysift.operators.scan import prior_max
-    valid = topic.decoded_with_position(topic_records_to_decode(spark, data_dir)).where("is_valid")
+    valid = topic.decoded_with_position(topic_records(spark, data_dir)).where("is_valid")
     keyed = valid.select("txn_id", F.col("user_id").cast("long").alias("user_id"), "arrival",
                          F.unix_micros("arrival").alias("_a"), F.col("partition").cast("long").alias("_p"),
                          "offset")

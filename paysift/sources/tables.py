@@ -56,29 +56,11 @@ def stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scored_txns")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    Decoding payloads is CPU work; a topic dump that arrives as one large
-    row group would otherwise be decoded by a single task.  Large inputs
-    already have enough splits and are left alone (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions topic as a bounded table: ``txn_messages``."""
     return read_table(spark, data_dir, "txn_messages")
 
 
-def topic_records_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic table for jobs that decode every payload (see ``spread``)."""
-    return spread(topic_records(spark, data_dir))
-
-
 def offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "offset_commits")
 

@@ -14,20 +14,15 @@ from paysift.sources.tables import TOPIC_SCHEMA
 
 
 def topic_file_stream(spark: SparkSession, data_dir: str, name: str = "txn_messages",
-                      max_files_per_trigger: int | None = None, spread: bool = True) -> DataFrame:
-    """Topic records from ``<data_dir>/<name>.parquet`` files as a stream.
-
-    Topic dumps tend to be few large files, which the file source reads
-    one task per file; with ``spread`` each micro-batch is dealt round-robin
-    over the cluster's cores before the CPU-heavy decoding.
-    """
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Topic records from ``<data_dir>/<name>.parquet`` as a stream; the table
+    may be one file or a folder of files."""
     use_utc(spark)
-    reader = (spark.readStream.schema(TOPIC_SCHEMA)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(data_dir)
-    return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
+    # The file source takes a plain path for a folder, but any match of a pattern.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str = "transactions",
