@@ -9,8 +9,6 @@ closed formula, so each task places its own documents without seeing others.
 
 from __future__ import annotations
 
-import re
-import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,7 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.llm.arrays import cut_lineage, slices
+from paysift.llm.arrays import cut_lineage, slices, text_bytes
+from paysift.llm.word_tokens import word_tokenizer
 
 SEQUENCE = 2048
 WINDOW_SEQUENCES = 32
@@ -30,92 +29,14 @@ WINDOW_SEQUENCES = 32
 LEAST_SHARE = 1 / 128
 SMALL_SOURCES = ""
 END_ID = 1
-MEMO_WORDS = 250_000
 # Queue offsets are sent to all tasks up to this many; beyond it they are joined.
 BROADCAST_OFFSETS = 200_000
-# Characters at which Python splits words but the tokenizer does not.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
-class WordTokenizer:
-    """Token ids of texts, for a tokenizer that never joins words across white
-    space.  Ids of known words are remembered, as packed 32-bit integers."""
-
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer, pre_tokenizers
-        self.full = Tokenizer.from_file(path)
-        self.full.no_padding()
-        # For lower-case words of letters alone, the rules before the merges do nothing.
-        self.plain = Tokenizer.from_str(self.full.to_str())
-        self.plain.normalizer = None
-        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
-            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        # Words used since the last clearing, and those known before it.
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    @staticmethod
-    def _pack(encodings) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in encodings]
-
-    @staticmethod
-    def _is_plain(word: str) -> bool:
-        return word.isalpha() and max(word) < "ɐ" and "İ" not in word \
-            and unicodedata.is_normalized("NFC", word)
-
-    def _merge(self, words: list[str]) -> list[bytes]:
-        """Ids of plain words, encoded as one text."""
-        if not words:
-            return []
-        encoded = self.plain.encode(" ".join(words), add_special_tokens=False)
-        ids, of_word = np.array(encoded.ids, "<u4").tobytes(), np.array(encoded.word_ids)
-        starts = np.flatnonzero(np.append(True, of_word[1:] != of_word[:-1])) * 4
-        return [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])]
-
-    def _learn(self, words: set[str]) -> None:
-        """Add words; one that only ends in a comma or full stop reuses the
-        ids of what stands before it."""
-        stems, odd, ended = {}, [], []
-        for word in words:
-            stem = word[:-1] if word[-1] in ".," else word
-            if stem and self._is_plain(stem):
-                stems[stem] = stem.lower()
-                if stem is not word:
-                    ended.append(word)
-            else:
-                odd.append(word)
-        lows = set(stems.values()).difference(self.known)
-        new = list(lows.difference(self.older))
-        self.known.update((low, self.older[low]) for low in lows.intersection(self.older))
-        self.known.update(zip(new, self._merge(new)))
-        for stem, low in stems.items():
-            self.known[stem] = self.known[low]
-        odd += [",", "."]
-        self.known.update(zip(odd, self._pack(self.full.encode_batch_fast(odd, add_special_tokens=False))))
-        for word in ended:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.split() for text in texts]
-        missing = set().union(*split).difference(self.known)
-        if missing:
-            if len(self.known) > MEMO_WORDS:
-                self.older, self.known = self.known, {}
-                missing = set().union(*split)
-            again = missing.intersection(self.older)
-            self.known.update((word, self.older[word]) for word in again)
-            self._learn(missing - again)
-        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for i, text in enumerate(texts):
-            if _SEPARATORS.search(text):
-                ids[i] = self._pack([self.full.encode(text, add_special_tokens=False)])[0]
-        return ids
-
-
-@lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a Python worker, with the words it knows."""
-    return WordTokenizer(path)
+def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Binary values that lie in ``values`` between byte ``offsets``."""
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [
+        None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values)])
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, queues: list[str], id_col: str, text_col: str,
@@ -130,19 +51,19 @@ def tokenized(docs: DataFrame, tokenizer_file: str, queues: list[str], id_col: s
         part = TaskContext.get().partitionId()
         served: dict[str, int] = {}
         for batch in slices(batches):
-            ids, queue, before, counts = [], [], [], []
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            for packed, source in zip(tokenizer.encode(texts), batch.column("source").to_pylist()):
-                tokens = np.append(np.frombuffer(packed, "<u4"), np.uint32(END_ID))
-                name = source if source in named else SMALL_SOURCES
-                queue.append(name)
+            ids, ends = tokenizer.encode(*text_bytes(batch.column("text")))
+            ids[ends] = END_ID
+            counts = np.diff(ends, prepend=-1)
+            queue = [source if source in named else SMALL_SOURCES for source in batch.column("source").to_pylist()]
+            before = []
+            for name, count in zip(queue, counts.tolist()):
                 before.append(served.get(name, 0))
-                counts.append(len(tokens))
-                served[name] = before[-1] + len(tokens)
-                ids.append(tokens.astype("<u2" if narrow else "<u4").tobytes())
+                served[name] = before[-1] + count
+            ids = ids.astype("<u2" if narrow else "<u4")
+            offsets = np.append(0, ends + 1) * ids.itemsize
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([part] * len(ids), pa.int32()), pa.array(queue, pa.string()),
-                 pa.array(before, pa.int64()), pa.array(counts, pa.int64()), pa.array(ids, pa.binary())],
+                [batch.column("id"), pa.array([part] * len(queue), pa.int32()), pa.array(queue, pa.string()),
+                 pa.array(before, pa.int64()), pa.array(counts, pa.int64()), binary_rows(ids, offsets)],
                 names=["id", "part", "queue", "before", "n_tokens", "ids"])
 
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"),

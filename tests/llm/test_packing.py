@@ -3,10 +3,13 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from paysift.llm import packing
+from paysift.llm.arrays import text_bytes
+from paysift.llm.word_tokens import WordTokenizer
 from tests.llm.rows import docs, odd_docs
 
 
@@ -21,11 +24,14 @@ TEXTS = ["Hello, world. It's done... isn't it?", "Ünï̈ é İstanbul ΟΔΟΣ
 
 
 def test_word_tokenizer_equals_the_tokenizer(vocabulary):
-    full, mine = Tokenizer.from_file(vocabulary), packing.WordTokenizer(vocabulary)
-    texts = [t or "" for t in TEXTS]
-    for _ in range(2):
-        got = [np.frombuffer(ids, "<u4").tolist() for ids in mine.encode(texts)]
-        assert got == [full.encode(t, add_special_tokens=False).ids for t in texts]
+    full, mine = Tokenizer.from_file(vocabulary), WordTokenizer(vocabulary)
+    rng = random.Random(3)
+    letters = "aabcdeeinorstth   .,'-\"!AEÉéàÀÿß×÷ŠİǅΣς\u0301\u00a0\x1c\x01\x02\n\t019½²漢ñ🙂ﬁ"
+    texts = TEXTS + ["".join(rng.choices(letters[:size], k=rng.randint(0, 80))) for size in (18, len(letters)) * 3000]
+    data, offsets = text_bytes(pa.array(texts, pa.string()))
+    ids, ends = mine.encode(data, offsets)
+    got = [part[:-1].tolist() for part in np.split(ids, ends + 1)[:-1]]
+    assert got == [e.ids for e in full.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 def check_pieces(rows, want):
