@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
 WORD_END = "</w>"
+KNOWN_WORDS = 100_000
 # What a byte can be in a text.
 _SPACE, _LETTER, _SINGLE_DIGIT, _MARK, _LEAD, _TAIL, _OTHER = range(7)
 _KINDS = np.full(256, _OTHER, np.uint8)
@@ -80,6 +82,8 @@ class WordTokenizer:
         merged = models.BPE(vocab=ids, merges=merges)
         reached = {name.encode("latin-1"): i for name, i in ids.items()
                    if len(name) == 1 or len(merged.tokenize(name)) == 1}
+        # Ids of words that went through the full rules.
+        self.known: dict[str, list[int]] = {}
         size = self.full.get_vocab_size()
         self.stop, self.hole = size, size + 1
         self.encoder = tiktoken.Encoding("words", pat_str=_PIECES, special_tokens={}, mergeable_ranks={
@@ -116,14 +120,16 @@ class WordTokenizer:
         ids = np.array(self.encoder.encode_to_numpy(raw[kept].tobytes().decode(), disallowed_special=()))
 
         if words:
-            own = {word: i for i, word in enumerate(dict.fromkeys(words))}
-            encoded = [np.array(e.ids, np.uint32)
-                       for e in self.full.encode_batch_fast(list(own), add_special_tokens=False)]
-            filling = [encoded[own[word]] for word in words]
+            if len(self.known) > KNOWN_WORDS:
+                self.known = {}
+            new = list(set(words).difference(self.known))
+            self.known.update((word, e.ids) for word, e in zip(
+                new, self.full.encode_batch_fast(new, add_special_tokens=False)))
+            filling = [self.known[word] for word in words]
             counts = np.ones(len(ids), np.int64)
             counts[ids == self.hole] = [len(f) for f in filling]
             ids = np.repeat(ids, counts)
-            ids[ids == self.hole] = np.concatenate(filling)
+            ids[ids == self.hole] = list(chain.from_iterable(filling))
         return ids, np.flatnonzero(ids == self.stop)
 
 
