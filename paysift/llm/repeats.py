@@ -46,17 +46,20 @@ def _id_bucket_column(buckets: int) -> Column:
 
 
 def _dealt(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket, with its records as bytes."""
+    """One row for each bucket, with its records as bytes: all first bytes, then
+    all second ones and so on, because ids and places compress well like that."""
     order = np.argsort(buckets.astype(np.uint16 if len(buckets) and buckets.max() < 1 << 16 else np.uint32), kind="stable")
     sorted_buckets, records = buckets[order], records[order]
     starts = np.flatnonzero(np.append(True, sorted_buckets[1:] != sorted_buckets[:-1])) if len(records) else np.zeros(0, int)
-    parts = [records[a:b].tobytes() for a, b in zip(starts, np.append(starts[1:], len(records)))]
+    table = records.view(np.uint8).reshape(len(records), records.itemsize)
+    parts = [table[a:b].T.tobytes() for a, b in zip(starts, np.append(starts[1:], len(records)))]
     return pa.RecordBatch.from_arrays([pa.array(sorted_buckets[starts].astype(np.int32)), pa.array(parts, pa.binary())],
                                       names=["bucket", "records"])
 
 
 def _records(table: pa.Table, kind: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column("records").to_pylist()), kind)
+    parts = [np.frombuffer(part, np.uint8).reshape(kind.itemsize, -1).T for part in table.column("records").to_pylist()]
+    return np.concatenate(parts).reshape(-1).view(kind) if parts else np.empty(0, kind)
 
 
 def _later(ids: np.ndarray, groups: np.ndarray, across: bool) -> np.ndarray:
