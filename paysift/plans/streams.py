@@ -33,6 +33,10 @@ STREAM_SCORED = ["txn_id", "user_id", "timestamp", "merchant_category", "amount"
 STORED_SCORED = ["txn_id", "user_id", "timestamp", "merchant_category", "amount", "location", "fraud_flag"]
 
 
+# Idle time after which a live stream forgets a user.
+LIVE_STATE_TTL = "10 minutes"
+
+
 def finish(query: StreamingQuery, timeout_s: int | None = None) -> None:
     """Wait for an ``availableNow`` query to drain: by default however long it
     takes, else with an error after ``timeout_s``."""
@@ -167,7 +171,13 @@ def start_scoring(source: DataFrame, stored_path: str, checkpoint: str,
     ``stored_path`` with their micro-batch id; records lacking a user or event
     time go, with their position and raw text, to ``rejects_path`` through a
     second, stateless query with its own checkpoint.
+
+    With a ``trigger`` the stream is live and forgets a user's anchor after
+    ``state_ttl`` without a row, LIVE_STATE_TTL unless given.  A bounded run
+    forgets none by default: its processing times say nothing about the users.
     """
+    if trigger is not None and state_ttl is None:
+        state_ttl = LIVE_STATE_TTL
     scored = score_stream(_valid_decoded(source), anchors=anchors, state_ttl=state_ttl)
 
     def store(batch: DataFrame, batch_id: int) -> None:

@@ -59,10 +59,14 @@ def _clean(v):
     return v
 
 
-def _state_function(within_us: int, ttl_ms: int | None):
+def _state_function(within_us: int, ttl_ms: int | None, saved: bool):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
-            state.remove()
+            if saved:
+                # An empty state keeps the saved anchor from coming back.
+                state.update((False, None, None))
+            else:
+                state.remove()
             return
         frames = [b for b in batches if len(b)]
         if not frames:
@@ -110,7 +114,8 @@ def score_stream(valid: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD,
     that much processing time without a row for the user; ``None`` keeps
     state forever, which bounded replays need.  ``anchors`` gives saved
     per-user state to start from (joined to the stream as a static table); an
-    anchor is usable only with non-null time and non-empty location.
+    anchor is usable only with non-null time and non-empty location, and until
+    the user's state is forgotten.
     """
     rows = valid.select(
         "txn_id", F.col("user_id").cast("long").alias("user_id"),
@@ -128,7 +133,7 @@ def score_stream(valid: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD,
     ttl_ms = None if state_ttl is None else duration_us(state_ttl) // 1000
     timeout = GroupStateTimeout.NoTimeout if ttl_ms is None else GroupStateTimeout.ProcessingTimeTimeout
     scored = rows.select(*_IN).groupBy("user_id").applyInPandasWithState(
-        _state_function(duration_us(within), ttl_ms), OUT_SCHEMA, STATE_SCHEMA, "append", timeout)
+        _state_function(duration_us(within), ttl_ms, anchors is not None), OUT_SCHEMA, STATE_SCHEMA, "append", timeout)
     return scored.select(
         "txn_id", "user_id", F.timestamp_micros("_t").alias("timestamp"), "merchant_category",
         F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(F.col("amount")).alias("amount"),

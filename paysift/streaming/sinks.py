@@ -15,12 +15,12 @@ being late; it simply adds to its own window's partial.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.operators.stored import STORED_COLUMNS
-from paysift.session import materialize
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -61,9 +61,9 @@ def append_exactly_once(batch: DataFrame, batch_id: int, target: str,
     or replayed batch appends nothing new.  Stored ids are looked up only
     within the batch's id range of each topic partition: appended files are
     sorted by id, so Parquet statistics skip every row group outside those
-    ranges and the lookup does not grow with the table.  The rows to append
-    are materialised before the write, so the returned DataFrame does not
-    change when the table does.
+    ranges and the lookup does not grow with the table.  The returned rows are
+    read back from the table by their batch and storing time, so no second
+    copy of them is kept.
     """
     spark = batch.sparkSession
     rows = batch.dropDuplicates(["txn_id"])
@@ -81,13 +81,13 @@ def append_exactly_once(batch: DataFrame, batch_id: int, target: str,
                 part = t.select("txn_id").where(cond)
                 ids = part if ids is None else ids.unionByName(part)
             rows = rows.join(ids.distinct(), "txn_id", "left_anti")
-    out = materialize(rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-                      .withColumn("stored_at", F.current_timestamp())
-                      .select(*STORED_COLUMNS), "sink-batch")
-    if not out.isEmpty():
-        (out.sortWithinPartitions("txn_id")
-         .write.mode("append").partitionBy("batch_id").parquet(target))
-    return out
+    stored_at = F.lit(datetime.now(timezone.utc))
+    new = (rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+           .withColumn("stored_at", stored_at).select(*STORED_COLUMNS))
+    new.sortWithinPartitions("txn_id").write.mode("append").partitionBy("batch_id").parquet(target)
+    return (read_or_empty(spark, target, new.schema)
+            .where((F.col("batch_id") == int(batch_id)) & (F.col("stored_at") == stored_at))
+            .select(*STORED_COLUMNS))
 
 
 def write_partial(counts: DataFrame, batch_id: int, target: str) -> None:

@@ -219,7 +219,8 @@ def test_restart_resumes_state_and_stores_once(spark, tmp_path):
     assert got == [(0, "NORMAL"), (1, "FRAUD")]
 
 
-def test_state_expires_after_idle_processing_time(spark, tmp_path):
+@pytest.mark.parametrize("saved", [False, True])
+def test_state_expires_after_idle_processing_time(spark, tmp_path, saved):
     """With a processing-time timeout Spark keeps running empty micro-batches
     to evaluate expiry, so the query never reports itself idle; the test
     polls the sink instead of waiting for the query to drain."""
@@ -229,7 +230,8 @@ def test_state_expires_after_idle_processing_time(spark, tmp_path):
     src.mkdir()
     out = tmp_path / "out"
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(src))
-    q = (score_stream(stream, state_ttl="2 seconds").writeStream.format("parquet")
+    anchors = spark.createDataFrame([(1, "USA", BASE)], "user_id long, prev_location string, prev_time timestamp")
+    q = (score_stream(stream, state_ttl="2 seconds", anchors=anchors if saved else None).writeStream.format("parquet")
          .option("path", str(out)).option("checkpointLocation", str(tmp_path / "ck"))
          .trigger(processingTime="1 second").start())
 
@@ -255,7 +257,7 @@ def test_state_expires_after_idle_processing_time(spark, tmp_path):
     finally:
         q.stop()
     got = {r.txn_id: r.fraud_flag for r in spark.read.parquet(str(out)).collect()}
-    # The anchor was forgotten while the user was idle, so the UK row is NORMAL.
+    # The anchor was forgotten while the user was idle, the saved one too, so the UK row is NORMAL.
     assert got == {1: "NORMAL", 2: "NORMAL"}
 
 

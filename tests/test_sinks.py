@@ -1,9 +1,11 @@
 """Exactly-once appends to the stored table and per-batch counters."""
 
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from paysift.session import checkpoint_root
 from paysift.streaming.sinks import append_exactly_once, current_totals, write_partial
 
 T0 = datetime(2026, 5, 7, 21, 0, tzinfo=timezone.utc)
@@ -29,6 +31,14 @@ def test_replays_and_retries_add_nothing(spark, tmp_path):
     assert stored.count() == 5 and stored.select("txn_id").distinct().count() == 5
 
 
+def test_appends_leave_no_other_copy(spark, tmp_path):
+    folder = checkpoint_root(spark).removeprefix("file:")
+    before = sorted(os.walk(folder))
+    for batch in range(3):
+        assert append_exactly_once(rows(spark, [batch]), batch, str(tmp_path / "stored")).count() == 1
+    assert sorted(os.walk(folder)) == before
+
+
 def test_existing_table_counts_as_stored(spark, tmp_path):
     target = str(tmp_path / "stored")
     existing = rows(spark, [4]).withColumn("batch_id", F.lit(1))
