@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.llm import jobs, line_windows, near_copies, packing, pseudonyms, quality
-from paysift.llm.arrays import documents
+from paysift.llm.arrays import ROW_KEY, documents, with_row_keys
 from paysift.session import materialize
 
 
@@ -32,9 +32,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    kept = near_copies.near_copies(docs).where("kept").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first document of each group of near copies.  Rows without an
+    id, or with one that repeats, are documents of their own."""
+    keyed = with_row_keys(docs, "doc_id")
+    kept = near_copies.near_copies(keyed, id_col=ROW_KEY).where("kept").select(F.col("id").alias(ROW_KEY))
+    return keyed.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

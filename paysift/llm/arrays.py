@@ -19,6 +19,7 @@ from paysift.session import checkpoint_root, use_utc
 
 SLICE_BYTES = 2 << 20
 NO_ID = np.iinfo(np.int64).min
+ROW_KEY = "__row_key"
 
 # Odd 64-bit constants of the mixing function.
 _M1 = np.uint64(0xBF58476D1CE4E5B9)
@@ -38,6 +39,22 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.col(f"`{text_col}`").cast("string").alias("text"))
 
 
+def with_row_keys(docs: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` with one more column, ROW_KEY: an integer that no two rows
+    share, in the order of their ids, null ids first.
+
+    Where no id repeats, the key is the id itself.  Otherwise the rows are
+    sorted and numbered once, and stored, so that every reader sees the same
+    numbers."""
+    own = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(int(NO_ID)))
+    keyed = docs.withColumn(ROW_KEY, own)
+    if keyed.groupBy(ROW_KEY).count().where("count > 1").isEmpty():
+        return keyed
+    # The place in the input divides even the rows of one id over many tasks.
+    placed = keyed.withColumn("__place", F.monotonically_increasing_id()).orderBy(ROW_KEY, "__place")
+    return cut_lineage(placed.withColumn(ROW_KEY, F.monotonically_increasing_id()).drop("__place"))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` in the shared checkpoint folder, so that later readers
     neither recompute it nor depend on the executors that made it."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.arrays import NO_ID, cut_lineage
+from paysift.llm.arrays import ROW_KEY, cut_lineage, with_row_keys
 
 LINES = 3
 
@@ -39,12 +39,12 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     "First" is by id, then by place in the text.  Windows of blank lines are
     left alone, and so are texts of fewer than LINES lines.  A null text stays
-    null and has no lines.  A null id comes before all others.  Rows that repeat
-    an id count as one document: what is removed from one goes from each.
+    null and has no lines.  A null id comes before all others.  Rows that share
+    an id are documents of their own, in the order in which they stand.
     """
-    key = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(int(NO_ID)))
+    keyed, key = with_row_keys(docs, id_col), F.col(ROW_KEY)
     text = F.col(f"`{text_col}`")
-    windows = (docs.select(key.alias("key"), F.posexplode(_windows(text)).alias("at", "window"))
+    windows = (keyed.select(key.alias("key"), F.posexplode(_windows(text)).alias("at", "window"))
                .where("window is not null").select("key", "at", "window.a", "window.b"))
     first = cut_lineage(windows.groupBy("a", "b").agg(
         F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").select("a", "b", "first"))
@@ -53,7 +53,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                .select(F.col("key").alias("__key"), F.array_distinct(F.flatten(F.transform(
                    "starts", lambda at: F.array(*(at + k for k in range(LINES)))))).alias("__covered")))
 
-    joined = docs.join(covered, key == F.col("__key"), "left").withColumn("__lines", F.split(text, "\n", -1))
+    joined = keyed.join(covered, key == F.col("__key"), "left").withColumn("__lines", F.split(text, "\n", -1))
     lines = F.col("__lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__covered"))
     cleaned = F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
