@@ -80,13 +80,13 @@ def _cut(text: str, marks: np.ndarray):
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every byte covered by a string of WINDOW_BYTES bytes that also
-    starts earlier: in a text of smaller id, or further left in the same text.
+    starts earlier: in a text before it by id, or further left in the same text.
 
     One row per document: ``id``, ``size`` in bytes, the spans ``removed``, and
     the bytes ``kept``, which a cut inside a character can leave invalid.
 
     Strings never cross texts.  A null text is an empty one, and a null id is
-    returned as the smallest integer.  Rows that repeat an id should have the
-    same text: they are marked as one.  Other columns are ignored.
+    returned as the smallest integer.  Rows that share an id are texts of their
+    own, in the order in which they stand.  Other columns are ignored.
     """
     return without_repeats(docs, ByteMarker(), False, _cut, "binary", id_col, text_col)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.arrays import NO_ID, cut_lineage, id_array, shuffle_partitions, slices
+from paysift.llm.arrays import NO_ID, ROW_KEY, cut_lineage, id_array, shuffle_partitions, slices, with_row_keys
 
 SEGMENT = np.dtype([("anchor", "<u8"), ("context", "<u8"), ("id", "<i8"), ("start", "<u4"), ("count", "u1")])
 WINDOW = np.dtype([("name", "<u8"), ("id", "<i8"), ("start", "<u4")])
@@ -79,7 +79,7 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 
 
 def repeated_windows(texts: DataFrame, marker: Marker, across: bool) -> tuple[DataFrame, DataFrame, int]:
-    """Texts (``id``, ``text``) and the marks of their repeated windows, both
+    """Texts (``id``, ``text``; no two with the same id) and the marks of their repeated windows, both
     dealt over the same buckets by document, and the number of buckets."""
     # As many buckets as partitions: each bucket sends one row to each other one.
     buckets = shuffle_partitions(texts.sparkSession)
@@ -157,8 +157,9 @@ def without_repeats(docs: DataFrame, marker: Marker, across: bool, cut, kind: st
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Give each text and its covered spans to ``cut(text, marks)``, which
     returns the number of symbols, the spans and what is left."""
-    texts = docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(int(NO_ID))).alias("id"),
+    named = docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(int(NO_ID))).alias("doc"),
                         F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"))
+    texts = with_row_keys(named, "doc").withColumnRenamed(ROW_KEY, "id")
     dealt, marks, _ = repeated_windows(texts, marker, across)
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -170,7 +171,7 @@ def without_repeats(docs: DataFrame, marker: Marker, across: bool, cut, kind: st
         low, high = np.searchsorted(m["id"], ids), np.searchsorted(m["id"], ids, "right")
         rows = [cut(text.as_py(), m[a:b]) for text, a, b in zip(docs.column("text"), low, high)]
         sizes, spans, kept = zip(*rows) if rows else ((), (), ())
-        return pa.table([pa.array(ids), pa.array(sizes, pa.int64()), pa.array(spans, span),
+        return pa.table([docs.column("doc"), pa.array(sizes, pa.int64()), pa.array(spans, span),
                          pa.array(kept, pa.binary() if kind == "binary" else pa.string())],
                         names=["id", "size", "removed", "kept"])
 

@@ -115,14 +115,14 @@ def _cut(text: str, marks: np.ndarray):
 
 def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every word covered by a window of WINDOW_WORDS words whose words
-    also stand in a document of smaller id.  Words are cut at ASCII white space
+    also stand in a document before it by id.  Words are cut at ASCII white space
     and compared as they are.
 
     One row per document: ``id``, ``size`` in words, the spans ``removed``, and
     the words ``kept``, joined by spaces.
 
     A null text has no words, and a null id is returned as the smallest
-    integer.  Rows that repeat an id should have the same text: they are marked
-    as one.  Other columns are ignored.
+    integer.  Rows that share an id are documents of their own, in the order in
+    which they stand.  Other columns are ignored.
     """
     return without_repeats(docs, WordMarker(), True, _cut, "string", id_col, text_col)

@@ -48,6 +48,16 @@ def test_words_match_a_plain_search(spark):
     assert sum(w[1] for w in want.values()) > 300
 
 
+@pytest.mark.parametrize("remove", [byte_repeats.remove_repeated_bytes, word_repeats.remove_repeated_words])
+def test_rows_that_share_an_id_keep_one_copy(spark, remove):
+    long, other, third = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 90), ("b", 40), ("c", 200)))
+    rows = [(1, long), (1, long), (2, other), (2, third), (None, third), (None, other + " end"), (None, other + " end")]
+    got = [(r.id, r.kept if isinstance(r.kept, str) else bytes(r.kept).decode())
+           for r in remove(docs(spark, rows)).collect()]
+    none = -2 ** 63
+    assert sorted(got) == sorted([(1, long), (1, ""), (2, ""), (2, ""), (none, third), (none, other + " end"), (none, "")])
+
+
 @pytest.mark.parametrize("remove", [byte_repeats.remove_repeated_bytes, word_repeats.remove_repeated_words])
 def test_odd_and_no_rows(spark, remove):
     assert len(remove(odd_docs(spark)).collect()) == 11
