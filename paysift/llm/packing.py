@@ -5,6 +5,7 @@ several sequences; in each window a queue is owed its share of the tokens, and
 what rounding leaves unserved is carried to the next window (deficit
 round-robin).  How much a queue has been served after so many windows is a
 closed formula, so each task places its own documents without seeing others.
+Small sources share a queue, in which their documents are spread evenly.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ SMALL_SOURCES = ""
 END_ID = 1
 # Queue offsets are sent to all tasks up to this many; beyond it they are joined.
 BROADCAST_OFFSETS = 200_000
+TOKENIZED = "id long, part int, queue string, before long, n_tokens long, ids binary"
 
 
 def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -39,12 +41,10 @@ def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
         None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values)])
 
 
-def tokenized(docs: DataFrame, tokenizer_file: str, queues: list[str], id_col: str, text_col: str,
-              source_col: str) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str, source_col: str) -> DataFrame:
     """One row per document with its ids and its place in its task's part of
-    the queue: ``part``, ``queue`` and the number of tokens ``before`` it."""
-    named = set(queues)
-
+    its source: ``part``, ``queue`` (the source) and the number of tokens
+    ``before`` it."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_file)
         narrow = tokenizer.full.get_vocab_size() <= 1 << 16
@@ -54,7 +54,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, queues: list[str], id_col: s
             ids, ends = tokenizer.encode(*text_bytes(batch.column("text")))
             ids[ends] = END_ID
             counts = np.diff(ends, prepend=-1)
-            queue = [source if source in named else SMALL_SOURCES for source in batch.column("source").to_pylist()]
+            queue = [source or SMALL_SOURCES for source in batch.column("source").to_pylist()]
             before = []
             for name, count in zip(queue, counts.tolist()):
                 before.append(served.get(name, 0))
@@ -68,7 +68,40 @@ def tokenized(docs: DataFrame, tokenizer_file: str, queues: list[str], id_col: s
 
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"),
                         F.col(f"`{source_col}`").cast("string").alias("source"))
-    return texts.mapInArrow(encode, "id long, part int, queue string, before long, n_tokens long, ids binary")
+    return texts.mapInArrow(encode, TOKENIZED)
+
+
+def offsets(tokens: DataFrame) -> DataFrame:
+    """The tokens that each queue has before each part, as ``base``."""
+    order = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return tokens.groupBy("queue", "part").agg(F.sum("n_tokens").alias("n")).select(
+        "queue", "part", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("base"))
+
+
+def shared_queue(tokens: DataFrame) -> DataFrame:
+    """Put the documents of all these sources in one queue, ordered by their
+    relative places in their own sources, so that every stretch of the queue
+    holds each source in proportion."""
+    totals = tokens.groupBy("queue").agg(F.sum("n_tokens").alias("total"))
+    # Each source places its documents by another point inside of them; else
+    # the first documents of all sources would come before any second one.
+    point = F.pmod(F.xxhash64("queue"), F.lit(1009)) / 1009
+    ordered = tokens.join(offsets(tokens).join(totals, "queue"), ["queue", "part"]).select(
+        "id", "n_tokens", "ids", ((F.col("base") + F.col("before") + point * F.col("n_tokens")) / F.col("total")).alias("place")
+    ).orderBy("place")
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, served = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            counts, n = batch.column("n_tokens").to_numpy(), batch.num_rows
+            ends = served + np.cumsum(counts)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([part] * n, pa.int32()), pa.array([SMALL_SOURCES] * n, pa.string()),
+                 pa.array(ends - counts, pa.int64()), batch.column("n_tokens"), batch.column("ids")],
+                names=["id", "part", "queue", "before", "n_tokens", "ids"])
+            served = int(ends[-1]) if n else served
+
+    return cut_lineage(ordered.mapInArrow(number, TOKENIZED))
 
 
 @dataclass(frozen=True)
@@ -163,7 +196,8 @@ def packed(docs: DataFrame, tokenizer_file: str, mixture: dict[str, float] | Non
     shorter than the others, and needs padding.
 
     A null or empty text is the end id alone.  Null sources, and those with
-    less than LEAST_SHARE of the text, share a queue.  Null and repeated ids are
+    less than LEAST_SHARE of the text, share a queue that holds each of them in
+    proportion throughout.  Null and repeated ids are
     returned as they are, each row packed once.  Other columns are ignored.
     """
     sizes = docs.select(F.col(f"`{source_col}`").cast("string").alias("source"),
@@ -174,11 +208,13 @@ def packed(docs: DataFrame, tokenizer_file: str, mixture: dict[str, float] | Non
              .select("source").collect()]
     queues = sorted({*large, *(mixture or {})} - {SMALL_SOURCES}) + [SMALL_SOURCES]
 
-    tokens = cut_lineage(tokenized(docs, tokenizer_file, queues, id_col, text_col, source_col))
-    parts = tokens.groupBy("queue", "part").agg(F.sum("n_tokens").alias("n"))
-    order = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = parts.select("queue", "part", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("base"))
-    totals = {r[0]: r[1] for r in parts.groupBy("queue").agg(F.sum("n")).collect()}
+    tokens = cut_lineage(tokenized(docs, tokenizer_file, id_col, text_col, source_col))
+    own = F.col("queue").isin(queues[:-1])
+    totals = {r[0]: r[1] for r in tokens.groupBy(F.when(own, F.col("queue")).otherwise(SMALL_SOURCES))
+              .agg(F.sum("n_tokens")).collect()}
+    if SMALL_SOURCES in totals:
+        tokens = tokens.where(own).union(shared_queue(tokens.where(~own)))
+    bases = offsets(tokens)
     counts = [totals.get(queue, 0) for queue in queues]
     shares = counts if mixture is None else [round(mixture.get(queue, 0) * 1_000_000) for queue in queues]
     phases = mixture_phases(counts, shares, SEQUENCE * WINDOW_SEQUENCES)

@@ -76,6 +76,20 @@ def test_windows_hold_the_target_mixture():
         assert abs(given / size - [0.5, 0.3, 0.2]).max() < 1e-4
 
 
+def test_every_window_holds_many_small_sources(spark, vocabulary):
+    sources = [f"s{k:03d}" for k in range(150)]
+    texts = ["alpha " * 99] * (150 * 20)
+    table = docs(spark, texts, sources).orderBy("source").select("doc_id", "text", "source")
+    source = {i: sources[i % 150] for i in range(len(texts))}
+    size, held = packing.SEQUENCE * packing.WINDOW_SEQUENCES, defaultdict(lambda: defaultdict(int))
+    for r in packing.packed(table, vocabulary).select("id", "length", "sequence_id").collect():
+        held[r.sequence_id // packing.WINDOW_SEQUENCES][source[r.id]] += r.length
+    whole = [w for w in held.values() if sum(w.values()) == size]
+    assert len(whole) >= 4
+    # Even shares are 437 tokens, a little over four texts.
+    assert all(len(w) == 150 and max(w.values()) <= 600 and min(w.values()) >= 300 for w in whole)
+
+
 def test_odd_and_no_rows(spark, vocabulary):
     rows = packing.packed(odd_docs(spark), vocabulary).collect()
     assert sum(r.start == 0 for r in rows) == 11
