@@ -10,6 +10,7 @@ candidate group are then compared, and confirmed links make the final groups.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,8 @@ from pyspark.sql import functions as F
 from paysift.llm.arrays import NO_ID, cut_lineage, mix, slices
 
 COORDINATES = 48
-# Texts with a similarity of 0.85 agree in 41 coordinates on average, and in
-# fewer than these about once in a hundred thousand pairs.
-LEAST_MATCHES = 30
-RAREST = COORDINATES - LEAST_MATCHES + 1
+# Pairs just similar enough that may be missed because their signatures differ.
+MISS_RATE = 1e-5
 # Larger lists and groups are compared in pairs of blocks of about this many.
 BLOCK = 512
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -55,6 +54,17 @@ def signature(items: np.ndarray) -> np.ndarray:
     return np.array([(items * f >> high).min() for f in _FACTORS], np.uint64)
 
 
+def least_matches(percent: int) -> int:
+    """In how many coordinates a pair must agree to be compared in full: as
+    many as all but MISS_RATE of the pairs with a similarity of ``percent`` do."""
+    alike, missed = percent / 100, 0.0
+    for matches in range(COORDINATES):
+        missed += comb(COORDINATES, matches) * alike ** matches * (1 - alike) ** (COORDINATES - matches)
+        if missed > MISS_RATE:
+            return max(matches, 1)
+    return COORDINATES
+
+
 class Forest:
     """Joins rows of a task into groups; a group's root is its first row."""
 
@@ -101,19 +111,21 @@ def _edges(ids: np.ndarray, forest: Forest) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[roots[joined]])], names=["a", "b"])
 
 
-def _match_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in _whole_groups(batches):
-        parts, ids = table.column("part").to_numpy(), table.column("id").to_numpy()
-        marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(len(ids), COORDINATES)
-        forest, apart = Forest(len(ids)), 1
-        left = np.flatnonzero(parts[apart:] == parts[:-apart])
-        while len(left):
-            near = (marks[left] == marks[left + apart]).sum(1) >= LEAST_MATCHES
-            forest.link(left[near], left[near] + apart)
-            apart += 1
-            left = left[left + apart < len(ids)]
-            left = left[parts[left] == parts[left + apart]]
-        yield _edges(ids, forest)
+def _match_signatures(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches):
+            parts, ids = table.column("part").to_numpy(), table.column("id").to_numpy()
+            marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(len(ids), COORDINATES)
+            forest, apart = Forest(len(ids)), 1
+            left = np.flatnonzero(parts[apart:] == parts[:-apart])
+            while len(left):
+                near = (marks[left] == marks[left + apart]).sum(1) >= least
+                forest.link(left[near], left[near] + apart)
+                apart += 1
+                left = left[left + apart < len(ids)]
+                left = left[parts[left] == parts[left + apart]]
+            yield _edges(ids, forest)
+    return match
 
 
 def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -191,7 +203,11 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     A text without words, or null, is in a group of its own.  A null id counts
     as the smallest integer and is returned so; rows that repeat an id are one
     document, whose links are those of all its texts.  Other columns are ignored.
+
+    A link at the limit is missed once in 1 / MISS_RATE pairs; more often only
+    where ``percent`` is below 22, as such pairs may agree in no coordinate.
     """
+    least = least_matches(percent)
     texts = docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(int(NO_ID))).alias("id"),
                         F.col(f"`{text_col}`").cast("string").alias("text"))
 
@@ -223,11 +239,11 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     rarest = (posted.join(shared, "value").groupBy("id")
               .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("shared"))
               # Values that no other text has come first, and need no list.
-              .withColumn("taken", F.size("shared") - F.lit(COORDINATES - RAREST)).where("taken > 0")
+              .withColumn("taken", F.size("shared") - F.lit(least - 1)).where("taken > 0")
               .select("id", F.explode(F.slice("shared", F.lit(1), F.col("taken"))).alias("posting")))
     lists = rarest.join(chosen.select("id", "marks"), "id").select("id", "marks", "posting.n", "posting.value")
     candidates = _in_blocks(lists, F.col("value"), F.col("n")).select("part", "id", "marks") \
-        .mapInArrow(_match_signatures, "a long, b long")
+        .mapInArrow(_match_signatures(least), "a long, b long")
     groups = components(candidates)
     groups = groups.union(groups.select(F.col("root").alias("id"), "root").distinct())
     sized = groups.join(groups.groupBy("root").agg(F.count("*").alias("n")), "root")

@@ -35,6 +35,15 @@ def test_groups_match_all_pairs(spark, monkeypatch):
     assert got == plain_groups(texts, 3, 85)
 
 
+def test_half_alike_texts_are_found(spark):
+    texts = []
+    for k in range(40):
+        common = [f"c{k}_{i}" for i in range(200)]
+        texts += [" ".join(common + [f"{side}{k}_{i}" for i in range(98)]) for side in "xy"]
+    got = sorted(map(tuple, near_copies.near_copies(docs(spark, texts), 1, 50).collect()))
+    assert got == plain_groups(texts, 1, 50)
+
+
 def test_groups_larger_than_a_block(spark):
     body = " ".join(f"w{i}" for i in range(100))
     rows = near_copies.near_copies(docs(spark, [f"{body} end{i}" for i in range(near_copies.BLOCK * 2 + 5)])).collect()
