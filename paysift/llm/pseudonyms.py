@@ -16,16 +16,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 4
+DATE = r"(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})(?![\d/-])"
+SSN = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
+IP = (r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)")
+LOCAL_PHONE = r"(?<![\d(])\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?!\d)"
+# A number in groups ends where a value of another kind begins.
+APART = rf"(?! (?:{IP}|{DATE}|{SSN}|{LOCAL_PHONE}|[\w.%+-]++@))"
+# Card numbers in any grouping, and in the usual ones, which can begin at each
+# group of a longer row of numbers.
+ANY_CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d]|-\d)"
+USUAL_CARDS = [rf"(?<!\d)(?=({form})(?!\d))" for form in (
+    r"\d{13,19}", r"[2-6]\d{3}([ -])\d{4}\2\d{4}\2\d{4}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}",
+    r"[2-6]\d{3}([ -])\d{4}\2\d{4}\2\d{4}\2\d{1,3}")]
 # What to look for, and the order in which a find is tried for its kind.
 PATTERNS = {
     "secret": r"(?i:password|passwd|secret|token|api_?key)[ ]?[=:][ ]?[\"']?[A-Za-z0-9+/_-]{8,}+",
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)",
-    "date": r"(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})(?![\d/-])",
+    "ip": IP,
+    "date": DATE,
     "phone": r"(?<![\d+])\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
-             r"|(?<![\d(])\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?!\d)",
-    "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d]|-\d)",
+             rf"|{LOCAL_PHONE}",
+    "ssn": SSN,
+    "card": rf"(?<![\d-])(?=\d(?:[ -]?\d){{12}})\d++(?:{APART}[ -]\d++)*+",
 }
 # Numbers are only tried where one can begin, names and labels where a word does.
 ANY = (r"(?=[\d(+])(?:" + "|".join(PATTERNS[k] for k in ("ip", "date", "phone", "ssn", "card")) + ")"
@@ -122,16 +134,22 @@ def check_sum(digits: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    """A number that passes the card check becomes another one with the same
-    first digit; any other number stays."""
+    """Each number in a row of digits that passes the card check becomes
+    another one with the same first digit; any other number stays."""
     def other(digits: Column) -> Column:
         body = F.concat(F.substr(digits, F.lit(1), F.lit(1)),
                         permute_text(F.substr(digits, F.lit(2), F.length(digits) - 2), key))
         return _bound(F.concat(body, F.lit("0")), lambda open_: F.concat(
             F.substr(open_, F.lit(1), F.length(open_) - 1), ((10 - check_sum(open_) % 10) % 10).cast("string")))
 
-    return _bound(F.regexp_replace(value, "[^0-9]", ""), lambda digits: F.when(
-        check_sum(digits) % 10 == 0, _refill(value, other(digits))).otherwise(value))
+    def replaced(row: Column, card: Column) -> Column:
+        return _bound(F.regexp_replace(card, "[^0-9]", ""), lambda digits: F.when(
+            check_sum(digits) % 10 == 0, F.replace(row, card, _refill(card, other(digits)))).otherwise(row))
+
+    # Once a number is replaced, longer ones that it is a part of are not found any more.
+    numbers = F.concat(*(F.regexp_extract_all(value, F.lit(form), F.lit(1)) for form in USUAL_CARDS),
+                       F.regexp_extract_all(value, F.lit(ANY_CARD), F.lit(0)))
+    return F.reduce(F.array_distinct(numbers), value, replaced)
 
 
 def _date(value: Column, key: str) -> Column:

@@ -48,6 +48,25 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert out[2].translate(shape) == texts[2].translate(shape)
 
 
+# Made-up numbers and dates next to others; what must not stay in the text.
+HIDDEN = [("4111111111111111 12/27", "4111111111111111"), ("4111 1111 1111 1111 123", "4111 1111 1111 1111"),
+          ("no 7 4111111111111111", "4111111111111111"), ("1234 4111 1111 1111 1111", "4111 1111 1111 1111"),
+          ("4111 1111 1111 1111 5500 0000 0000 0004", "5500 0000 0000 0004"), ("3782 822463 10005 99", "3782 822463 10005"),
+          ("4111111111111111 25/12/1990", "25/12/1990"), ("4111111111111111 555-123-4567", "555-123-4567"),
+          ("4111111111111111 555 123 4567", "4111111111111111"),
+          ("4111111111111111 123ann@example.com", "123ann@")]
+
+
+def test_values_next_to_others_are_hidden(spark):
+    texts = [f"x {text}, y" for text, _ in HIDDEN] + ["x 4111111111111111, y"]
+    out = [r.text for r in pseudonyms.pseudonymised(docs(spark, texts), "key").orderBy("doc_id").collect()]
+    shape = str.maketrans("0123456789abcdefghijklmnopqrstuvwxyz", "0" * 10 + "a" * 26)
+    assert [v for (_, v), text in zip(HIDDEN, out) if v in text] == []
+    assert [t.translate(shape) for t in out] == [t.translate(shape) for t in texts]
+    card = out[-1][2:-3]
+    assert out[0] == f"x {card} 12/27, y" and out[2] == f"x no 7 {card}, y"
+
+
 def test_number_permutation_is_one_to_one(spark):
     numbers = spark.range(400).select(pseudonyms.permute_number(F.col("id"), 20, "k").alias("n"))
     assert {r.n for r in numbers.collect()} == set(range(400))
