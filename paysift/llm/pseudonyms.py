@@ -19,7 +19,7 @@ ROUNDS = 4
 DATE = r"(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})(?![\d/-])"
 SSN = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 IP = (r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)")
-LOCAL_PHONE = r"(?<![\d(])\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?!\d)"
+LOCAL_PHONE = r"(?<![\d(])(?:\(\d{3}\)[ .-]?|\(?\d{3}\)?[ .-])\d{3}[ .-]\d{4}(?!\d)"
 # A number in groups ends where a value of another kind begins.
 APART = rf"(?! (?:{IP}|{DATE}|{SSN}|{LOCAL_PHONE}|[\w.%+-]++@))"
 # Card numbers in any grouping, and in the usual ones, which can begin at each
@@ -28,6 +28,8 @@ ANY_CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d]|-\d)"
 USUAL_CARDS = [rf"(?<!\d)(?=({form})(?!\d))" for form in (
     r"\d{13,19}", r"[2-6]\d{3}([ -])\d{4}\2\d{4}\2\d{4}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}",
     r"[2-6]\d{3}([ -])\d{4}\2\d{4}\2\d{4}\2\d{1,3}")]
+# Country codes of telephone numbers.
+COUNTRY = r"^\+([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # What to look for, and the order in which a find is tried for its kind.
 PATTERNS = {
     "secret": r"(?i:password|passwd|secret|token|api_?key)[ ]?[=:][ ]?[\"']?[A-Za-z0-9+/_-]{8,}+",
@@ -35,6 +37,7 @@ PATTERNS = {
     "ip": IP,
     "date": DATE,
     "phone": r"(?<![\d+])\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+             rf"|(?<![\d+])\+\d(?:{APART}(?:[ ./-]?\(?|\)[ ./-]?)\d){{7,14}}(?!\d)"
              rf"|{LOCAL_PHONE}",
     "ssn": SSN,
     "card": rf"(?<![\d-])(?=\d(?:[ -]?\d){{12}})\d++(?:{APART}[ -]\d++)*+",
@@ -153,9 +156,10 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """A real date becomes another one in the same format."""
+    """A real date becomes another one in the same format.  With slashes, the
+    month comes first only where the date is none otherwise."""
     out = value
-    for shape, form in (("^....-", "yyyy-MM-dd"), ("^../", "dd/MM/yyyy")):
+    for shape, form in (("^....-", "yyyy-MM-dd"), ("^../", "MM/dd/yyyy"), ("^../", "dd/MM/yyyy")):
         day = F.datediff(F.try_to_date(value, form), F.lit(FIRST_DAY).cast("date"))
         other = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), permute_number(day, DAY_ROOT, key).cast("int")), form)
         out = F.when(value.rlike(shape) & day.between(0, DAY_ROOT ** 2 - 1), other).otherwise(out)
@@ -170,9 +174,9 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _digits(value: Column, key: str) -> Column:
-    """The last ten digits change; a country code before them stays."""
+    """All digits change but those of a country code."""
     digits = F.regexp_replace(value, "[^0-9]", "")
-    fixed = F.greatest(F.length(digits) - 10, F.lit(0))
+    fixed = F.length(F.regexp_extract(F.regexp_replace(value, "[^0-9+]", ""), COUNTRY, 1))
     return _refill(value, F.concat(F.substr(digits, F.lit(1), fixed),
                                    permute_text(F.substr(digits, fixed + 1, F.length(digits)), key)))
 

@@ -52,12 +52,14 @@ def test_pseudonyms_keep_format_and_links(spark):
 HIDDEN = [("4111111111111111 12/27", "4111111111111111"), ("4111 1111 1111 1111 123", "4111 1111 1111 1111"),
           ("no 7 4111111111111111", "4111111111111111"), ("1234 4111 1111 1111 1111", "4111 1111 1111 1111"),
           ("4111 1111 1111 1111 5500 0000 0000 0004", "5500 0000 0000 0004"), ("3782 822463 10005 99", "3782 822463 10005"),
-          ("4111111111111111 25/12/1990", "25/12/1990"), ("4111111111111111 555-123-4567", "555-123-4567"),
-          ("4111111111111111 555 123 4567", "4111111111111111"),
-          ("4111111111111111 123ann@example.com", "123ann@")]
+          ("4111111111111111 12/25/1990", "12/25/1990"), ("4111111111111111 555-123-4567", "555-123-4567"),
+          ("4111111111111111 555 123 4567", "4111111111111111"), ("12/25/1990", "12/25/1990"),
+          ("+33 1 23 45 67 89 12/05/1990", "12/05/1990"), ("4111111111111111 123ann@example.com", "123ann@"),
+          *((v, v) for v in ("+44 20 7946 0958", "+44 (0)20 7946 0958", "+33 1 23 45 67 89", "+49 30 1234567", "+4930123456",
+                             "(555)123-4567", "(555) 123-4567", "555 123 4567"))]
 
 
-def test_values_next_to_others_are_hidden(spark):
+def test_values_next_to_others_and_in_other_forms_are_hidden(spark):
     texts = [f"x {text}, y" for text, _ in HIDDEN] + ["x 4111111111111111, y"]
     out = [r.text for r in pseudonyms.pseudonymised(docs(spark, texts), "key").orderBy("doc_id").collect()]
     shape = str.maketrans("0123456789abcdefghijklmnopqrstuvwxyz", "0" * 10 + "a" * 26)
