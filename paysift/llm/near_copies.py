@@ -105,9 +105,9 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _edges(ids: np.ndarray, forest: Forest) -> pa.RecordBatch:
+def _edges(ids: np.ndarray, forest: Forest, told: np.ndarray | bool = True) -> pa.RecordBatch:
     roots = forest.roots(np.arange(len(ids)))
-    joined = np.flatnonzero(roots != np.arange(len(ids)))
+    joined = np.flatnonzero((roots != np.arange(len(ids))) & told)
     return pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[roots[joined]])], names=["a", "b"])
 
 
@@ -116,15 +116,24 @@ def _match_signatures(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
         for table in _whole_groups(batches):
             parts, ids = table.column("part").to_numpy(), table.column("id").to_numpy()
             marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(len(ids), COORDINATES)
-            forest, apart = Forest(len(ids)), 1
+            sides, firsts = table.column("side").to_numpy(), np.flatnonzero(np.append(True, parts[1:] != parts[:-1]))
+            mixed = np.repeat(np.maximum.reduceat(sides, firsts) > np.minimum.reduceat(sides, firsts),
+                              np.diff(np.append(firsts, len(ids))))
+            forest, inner, apart = Forest(len(ids)), Forest(len(ids)), 1
             left = np.flatnonzero(parts[apart:] == parts[:-apart])
             while len(left):
                 near = (marks[left] == marks[left + apart]).sum(1) >= least
-                forest.link(left[near], left[near] + apart)
+                pairs = left[near]
+                forest.link(pairs, pairs + apart)
+                pairs = pairs[mixed[pairs] & (sides[pairs] == sides[pairs + apart])]
+                inner.link(pairs, pairs + apart)
                 apart += 1
                 left = left[left + apart < len(ids)]
                 left = left[parts[left] == parts[left + apart]]
-            yield _edges(ids, forest)
+            # Links inside of a block are told where it is by itself; a pair of
+            # blocks only adds what joins their groups.
+            rows = np.arange(len(ids))
+            yield _edges(ids, forest, ~mixed | (inner.roots(rows) == rows))
     return match
 
 
@@ -160,13 +169,14 @@ def _linked(sets: list[np.ndarray], percent: int) -> Forest:
 
 def _in_blocks(rows: DataFrame, group: Column, size: Column) -> DataFrame:
     """Deal rows so that all of a group meet: whole where it is small, else
-    each pair of its blocks by itself.  Sorted by ``part``."""
+    each pair of its blocks by itself.  Sorted by ``part``; ``side`` is the
+    block of a row."""
     blocks = F.ceil(size / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     dealt = rows.withColumns({"__group": group, "__blocks": blocks, "__own": own}).withColumn(
         "__other", F.explode(F.sequence(F.lit(0), F.col("__blocks") - 1)))
     part = F.xxhash64("__group", F.least("__own", "__other"), F.greatest("__own", "__other"))
-    return dealt.withColumn("part", part).drop("__group", "__blocks", "__own", "__other") \
+    return dealt.withColumn("part", part).withColumnRenamed("__own", "side").drop("__group", "__blocks", "__other") \
         .repartition("part").sortWithinPartitions("part", "id")
 
 
@@ -242,7 +252,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
               .withColumn("taken", F.size("shared") - F.lit(least - 1)).where("taken > 0")
               .select("id", F.explode(F.slice("shared", F.lit(1), F.col("taken"))).alias("posting")))
     lists = rarest.join(chosen.select("id", "marks"), "id").select("id", "marks", "posting.n", "posting.value")
-    candidates = _in_blocks(lists, F.col("value"), F.col("n")).select("part", "id", "marks") \
+    candidates = _in_blocks(lists, F.col("value"), F.col("n")).select("part", "side", "id", "marks") \
         .mapInArrow(_match_signatures(least), "a long, b long")
     groups = components(candidates)
     groups = groups.union(groups.select(F.col("root").alias("id"), "root").distinct())
