@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm import byte_repeats, exact_copies, line_windows, near_copies, order_sketch, packing, pieces, pseudonyms, quality, word_repeats
+from paysift.llm import byte_repeats, exact_copies, line_windows, near_copies, order_sketch, packing, phrases, pieces, pseudonyms, quality, ranked_search, sim_sketch, word_repeats
 from paysift.llm.arrays import documents
 
 
@@ -96,3 +96,20 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_repeats.remove_repeated_words(documents(spark, data_dir)).select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_words"), _removed(F.col("removed")).alias("n_removed"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that share most with each benchmark item, to find leaks."""
+    items = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
+    return ranked_search.ranked_search(documents(spark, data_dir), items).select(
+        F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return phrases.collocations(documents(spark, data_dir))
+
+
+def group_similar_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents by fingerprints of their runs of three words."""
+    return sim_sketch.similar_sketches(documents(spark, data_dir), shingle_words=3).withColumnRenamed("id", "doc_id")
