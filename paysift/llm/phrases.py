@@ -176,7 +176,7 @@ class Trie:
         if self.sizes == (1,):
             found = np.flatnonzero(self.single)
             found = found[found > 0]
-            yield self._batch(texts.take(pa.array(found)), self.single[found])
+            yield self._batch(texts.take(pa.array(found)), pa.array([b""] * len(found), pa.binary()), self.single[found])
         held: list[tuple[int, Counter]] = []
         n = 0
         for word in sorted(self.below, key=self.words.words.__getitem__):
@@ -194,18 +194,17 @@ class Trie:
         first = np.repeat([w for w, _ in held], [len(c) for _, c in held])
         keys = np.fromiter((key for _, c in held for key in c), np.int64, len(first))
         times = np.fromiter((n for _, c in held for n in c.values()), np.int64, len(first))
-        phrase = texts.take(pa.array(first))
-        for k in range(LONGEST - 2, -1, -1):
-            ids = keys >> ID_BITS * k & (1 << ID_BITS) - 1
-            longer = pc.binary_join_element_wise(phrase, texts.take(pa.array(ids)), b" ")
-            phrase = pc.if_else(pa.array(ids > 0), longer, phrase)
-        order = pc.sort_indices(phrase)
-        return self._batch(phrase.take(order), times[order.to_numpy()])
-
-    def _batch(self, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+        second, third, fourth = (keys >> ID_BITS * k & (1 << ID_BITS) - 1 for k in (2, 1, 0))
+        prefix = pc.binary_join_element_wise(*(texts.take(pa.array(ids)) for ids in (first, second)), b" ")
+        rest = texts.take(pa.array(third))
+        rest = pc.if_else(pa.array(fourth > 0), pc.binary_join_element_wise(rest, texts.take(pa.array(fourth)), b" "), rest)
+        order = pc.sort_indices(pa.table({"prefix": prefix, "rest": rest}), [("prefix", "ascending"), ("rest", "ascending")])
+        return self._batch(prefix.take(order), rest.take(order), times[order.to_numpy()])
+
+    def _batch(self, prefix: pa.Array, rest: pa.Array, times: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array([self.lang] * len(phrases), pa.string()), phrases.cast(pa.string()), pa.array(times)],
-            names=["lang", "phrase", "times"])
+            [pa.array([self.lang] * len(prefix), pa.string()), prefix.cast(pa.string()), rest.cast(pa.string()), pa.array(times)],
+            names=["lang", "prefix", "rest", "times"])
 
 
 def _count(sizes: tuple[int, ...], frequent: list[Filter]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -234,12 +233,12 @@ def _count(sizes: tuple[int, ...], frequent: list[Filter]) -> Callable[[Iterator
 
 def _frequent(texts: DataFrame, sizes: tuple[int, ...], least: int, frequent: list[Filter]) -> DataFrame:
     """Runs of the given sizes with their counts, where these reach ``least``."""
-    runs = texts.mapInArrow(_count(sizes, frequent), "lang string, phrase string, times long")
+    runs = texts.mapInArrow(_count(sizes, frequent), "lang string, prefix string, rest string, times long")
     # Tasks have added up their own runs, so all that is left is to merge them,
     # by two words at most: one first word alone may hold a large share of all.
-    merged = runs.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix") \
-        .groupBy("lang", "prefix", "phrase").agg(F.sum("times").alias("times"))
-    return merged.drop("prefix").where(F.col("times") >= least)
+    merged = runs.repartition("lang", "prefix").groupBy("lang", "prefix", "rest").agg(F.sum("times").alias("times"))
+    phrase = F.when(F.col("rest") == "", F.col("prefix")).otherwise(F.concat_ws(" ", "prefix", "rest"))
+    return merged.where(F.col("times") >= least).select("lang", phrase.alias("phrase"), "times")
 
 
 def _filter(runs: DataFrame) -> Filter:

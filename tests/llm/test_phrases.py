@@ -77,7 +77,7 @@ def test_small_containers_and_parts_change_no_count(monkeypatch):
             batch = pa.table({"lang": pa.array(row[:1], pa.string()), "text": pa.array(row[1:], pa.string())}).to_batches()
             for part in phrases._count(sizes, [])(iter(batch)):
                 for run in part.to_pylist():
-                    found[run["lang"], run["phrase"]] += run["times"]
+                    found[run["lang"], f"{run['prefix']} {run['rest']}".strip(" ")] += run["times"]
         assert found == Counter({(lang, " ".join(run)): n for lang, own in plain_counts(rows).items()
                                  for run, n in own.items() if len(run) in sizes})
 
