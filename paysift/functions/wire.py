@@ -70,17 +70,20 @@ def parse_payload(text: Column) -> Column:
     generator, so filtering decoded rows (``is_valid``) cannot copy the JSON
     parse into the filter once per reference: each payload is parsed once.
 
-    The text is parsed as the only element of an array, because the parser
-    passes over whatever follows a complete object at the top level.
+    The text is parsed as the first of two elements of an array, because the
+    parser passes over whatever follows a complete value at the top level: text
+    after the object, a closing bracket included, changes the number of
+    elements or spoils the parse.
     """
-    return F.inline(F.array(F.struct(text.alias("_text"), F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(WIRE_SCHEMA)).alias("_json"))))
+    listed = F.concat(F.lit("["), text, F.lit(',{"user_id":-1}]'))
+    return F.inline(F.array(F.struct(text.alias("_text"), F.from_json(listed, T.ArrayType(WIRE_SCHEMA)).alias("_json"))))
 
 
 def payload_fields() -> list[Column]:
     """Second step: typed fields from ``_json`` / ``_text``."""
     text = F.col("_text")
     only = F.try_element_at(F.col("_json"), F.lit(1))
-    readable = F.coalesce((F.size("_json") == 1) & only.isNotNull(), F.lit(False))
+    readable = F.coalesce((F.size("_json") == 2) & only.isNotNull(), F.lit(False))
 
     def field(name: str) -> Column:
         return F.when(readable, only.getField(name))

@@ -23,6 +23,7 @@ from paysift.functions.timeparts import SIX_HOURS
 from paysift.operators import topic, windows
 from paysift.session import run_folder, use_utc
 from paysift.sources.tables import (STORED_SCHEMA, offset_commits, saved_anchors, stored_table, topic_records)
+from paysift.streaming.cleaning import CLEAN_COLUMNS, start_cleaning
 from paysift.streaming.scorer import score_stream
 from paysift.streaming.sinks import (append_exactly_once, current_totals, join_path, read_or_empty,
                                     write_partial)
@@ -203,6 +204,21 @@ def stream_score_store(spark: SparkSession, data_dir: str, folder: str | None =
     return _as_int_user(read_or_empty(spark, stored_path, STORED_SCHEMA), STORED_SCORED)
 
 
+CLEAN_SCHEMA = ("txn_id long, arrival timestamp, user_id int, timestamp timestamp, merchant_category string, "
+                "amount double, location string")
+
+
+def clean_transactions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Land the topic as a table of typed transactions, each payload once;
+    unusable records go to ``rejects`` beside it.  Run again with the same
+    ``folder``, it adds what is new in the topic but no copy of old payloads."""
+    root = _folder(spark, "clean-transactions", folder)
+    clean = join_path(root, "transactions")
+    for q in start_cleaning(topic_file_stream(spark, data_dir), clean, join_path(root, "rejects"), join_path(root, "checkpoint")):
+        finish(q)
+    return read_or_empty(spark, clean, CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+
+
 def stream_resume(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Restart the stopped scorer: records from each partition's committed
     end offset on, starting every user from its saved anchor.  The scored

@@ -47,6 +47,14 @@ def test_decoding_rules(spark):
     assert decode_one(spark, variant(location=5)).location is None
 
 
+def test_text_around_the_object_makes_a_record_unreadable(spark):
+    # Deliberately broken payloads, made up for the test.
+    good = variant()
+    tails = ["]", "] junk", "} ", ",", "," + good, "],[" + good, " x", ' {"user_id":-1}', "]]"]
+    decoded = wire.decode(records(spark, [good + tail for tail in tails] + ["[" + good, "[" + good + "]", f" {good}\n"])).collect()
+    assert [r.is_valid for r in decoded] == [False] * (len(tails) + 2) + [True]
+
+
 def test_timestamps(spark):
     def ts(text):
         return decode_one(spark, variant(timestamp=text)).timestamp
