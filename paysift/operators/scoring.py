@@ -17,253 +17,257 @@ How it runs at scale
 --------------------
 The fold is sequential per user, but a hot user may hold a large share of all
 rows, so grouping by user would put that share into one task.  Instead the
-rows are **range-partitioned** on ``(user_id, order keys)``: Spark samples the
-key distribution and cuts it into ``chunks`` of similar size, splitting a hot
-user across many chunks.  Each chunk is sorted and folded in parallel
-(``mapInPandas``), every user-run starting from the user's saved anchor (or
-none).  That is exact except for a run that continues a user from the previous
-chunk.  A repair loop then computes each such chunk's true entry state (the
-previous chunk's exit state) and refolds just that first run, in parallel for
-all chunks, repeating only while some chunk's exit state changes.  Because a
-refolded run usually re-converges with the speculative one after a few rows,
-one repair round is the norm.  Only one row per chunk (its summary) reaches
-the driver.
-
-Intermediate results are written once as Parquet in the shared checkpoint
-folder, so the chunk assignment stays fixed across the repair rounds and
-survives executor loss.
+rows are **range-partitioned** on ``(user_id, order keys)`` into chunks of
+similar size, which splits a hot user across many of them.  Then
+
+1. every chunk states, in parallel, with which anchor it would end for any
+   anchor it might begin with (:class:`Outcomes`, a small table, as most ways
+   through a chunk soon join);
+2. the driver follows these tables from chunk to chunk, so it knows every
+   chunk's first anchor, without further jobs however long a user's chain is;
+3. every chunk is folded once, in parallel, batch by batch in Arrow.  Only the
+   columns of the rule are turned into Python values.
 """
 
 from __future__ import annotations
 
-import warnings
-from collections.abc import Iterator, Sequence
+import pickle
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysift.functions.rules import FRAUD, HIGH_VALUE_THRESHOLD, LOCATION_WINDOW, NORMAL
-from paysift.functions.timeparts import as_micros, duration_us, from_micros, timestamp_columns
-from paysift.session import checkpoint_root, materialize, use_utc
+from paysift.functions.timeparts import duration_us
+from paysift.session import checkpoint_root, use_utc
 
 LONG_MIN = -(1 << 63)
-
-# Result columns added to every scored row.
-RESULT_FIELDS = [
-    T.StructField("is_high_value", T.BooleanType()),
-    T.StructField("is_impossible_location", T.BooleanType()),
-    T.StructField("fraud_flag", T.StringType()),
-    T.StructField("anchor_location", T.StringType()),
-    T.StructField("_anchor_us", T.LongType()),
-]
-
-# Bookkeeping columns of the chunked fold.
-_CHUNK_FIELDS = [
-    T.StructField("_chunk", T.IntegerType()),
-    T.StructField("_first_run", T.BooleanType()),
-    T.StructField("_kind", T.IntegerType()),          # 0 data row, 1 chunk summary
-    T.StructField("_s_first_g", T.LongType()),        # summary: first run key of chunk
-    T.StructField("_s_first_user", T.LongType()),
-    T.StructField("_s_last_g", T.LongType()),         # summary: last run key of chunk
-    T.StructField("_s_last_user", T.LongType()),
-    T.StructField("_x_has", T.BooleanType()),         # summary: exit anchor exists
-    T.StructField("_x_loc", T.StringType()),          # summary: exit anchor location
-    T.StructField("_x_us", T.LongType()),             # summary: exit anchor time
-]
-
 _ORDER = ["_o0", "_o1", "_o2"]
-_SUMMARY_ONLY = ("_s_first_g", "_s_first_user", "_s_last_g", "_s_last_user",
-                 "_x_has", "_x_loc", "_x_us")
-
-
-class AnchorState:
-    """Anchor of one user: (exists, location, time in micros)."""
+_RULE_COLUMNS = ["_g", "user_id", "_t", "_hv", "_w", "location", "_mark", "_o0"]
 
-    __slots__ = ("has", "loc", "us")
 
-    def __init__(self, has: bool = False, loc=None, us=None):
-        self.has, self.loc, self.us = bool(has), loc, us
+class Anchor(NamedTuple):
+    """Location and time of a user's last legitimate transaction."""
 
-    def key(self):
-        return (self.has, self.loc, self.us) if self.has else (False, None, None)
+    location: str | None
+    us: int
 
 
-def _usable_anchor(loc, us) -> bool:
-    return us is not None and loc is not None and loc != ""
+class Judge:
+    """Applies the rules to rows in the order of their user and their time.
 
+    ``anchor`` is that of the current user.  With ``idle_us`` it is forgotten
+    before a row whose clock is more than that after the user's previous one.
+    With ``every_row`` each row becomes the anchor whatever its verdict.
+    """
 
-def fold_sorted(users, t_us, hv, locs, marks, within, entry: AnchorState | None,
-                out: dict, every_row: bool = False):
-    """Fold rows already sorted by (user, order keys).
-
-    ``users`` holds each row's run key; a new key starts a new run.
-    ``within`` holds each row's time bound in microseconds.  ``marks`` flags
-    saved-anchor rows, which set the anchor and emit nothing.  ``entry`` is
-    the state the first run starts from (the anchor carried from an earlier
-    chunk or micro-batch).  With ``every_row`` each row becomes the anchor
-    whatever its verdict (the "previous transaction" reading of the rule).
-    Writes per-row results into ``out`` and returns the exit state.
+    def __init__(self, anchor: Anchor | None = None, key: object = None, seen: int | None = None,
+                 idle_us: int | None = None, every_row: bool = False) -> None:
+        self.anchor, self.key, self.seen = anchor, key, seen
+        self.idle_us, self.every_row = idle_us, every_row
+
+    def rows(self, keys: Sequence, times: Sequence[int], high: Sequence[bool], within: Sequence[int],
+             places: Sequence[str | None], marks: Sequence[bool], clocks: Sequence[int]) -> tuple[list[bool], list[Anchor | None]]:
+        """For each row, whether the location rule fires and the anchor it was
+        compared with.  ``marks`` are saved anchors, which are only taken over."""
+        anchor, current, seen, idle, every_row = self.anchor, self.key, self.seen, self.idle_us, self.every_row
+        fired, anchors = [], []
+        for key, t, hv, w, place, mark, clock in zip(keys, times, high, within, places, marks, clocks):
+            if key != current:
+                current, anchor, seen = key, None, None
+            if idle is not None:
+                if seen is not None and clock - seen > idle:
+                    anchor = None
+                seen = None if mark else clock
+            anchors.append(anchor)
+            rule = not mark and anchor is not None and bool(anchor[0]) and place != anchor[0] and t - anchor[1] <= w
+            fired.append(rule)
+            if every_row or not (hv or rule):
+                anchor = Anchor(place, t)
+        self.anchor, self.key, self.seen = anchor, current, seen
+        return fired, anchors
+
+
+class Outcomes:
+    """With which anchor a run of one user's rows ends, for any it begins with.
+
+    Only rows that no high amount rejects can become the anchor.  One does so if
+    it is ``free`` (no anchor is left by then), if its location is the anchor's,
+    or if it comes later than ``within`` after it.  Walking backwards, each row
+    knows the next one that would replace it, hence the last.  What remains is
+    the first row of each location and the rows later than all before them.
     """
-    n = len(users)
-    il = out["il"]
-    fraud = out["fraud"]
-    a_has = out["a_has"]
-    a_loc = out["a_loc"]
-    a_us = out["a_us"]
-    first = out["first_run"]
-    cur = object()
-    has, loc_a, us_a = False, None, None
-    run_no = -1
-    for i in range(n):
-        u = users[i]
-        if u != cur:
-            cur = u
-            run_no += 1
-            if run_no == 0 and entry is not None:
-                has, loc_a, us_a = entry.has, entry.loc, entry.us
+
+    def __init__(self, times: list[int], places: list[str | None], free: list[bool], within: int, lost: bool) -> None:
+        self.within, self.lost = within, lost
+        self.first: dict[str | None, int] = {}
+        self.late: list[int] = []        # negated times of the late rows, the last one first
+        self.late_rows: list[int] = []
+        self.free: int | None = None
+        last = list(range(len(times)))
+        for row in range(len(times) - 1, -1, -1):
+            after = self._next(places[row], times[row], row + 1 if row + 1 < len(times) else None)
+            if after is not None:
+                last[row] = last[after]
+            if free[row]:
+                self.first, self.late, self.late_rows, self.free = {}, [], [], row
+            self.first[places[row]] = row
+            while self.late and -self.late[-1] <= times[row]:
+                self.late.pop()
+                self.late_rows.pop()
+            self.late.append(-times[row])
+            self.late_rows.append(row)
+        self._shorten(last)
+        kept = {0, self.free, *self.first.values(), *self.late_rows} - {None} if times else set()
+        self.last = {row: Anchor(places[last[row]], times[last[row]]) for row in kept}
+
+    def _shorten(self, last: list[int]) -> None:
+        """Of late rows with the same outcome, one after the other, only the
+        first matters, unless a location has its first row between them."""
+        firsts = sorted(self.first.values())
+        late, rows = [], []
+        for t, row in zip(reversed(self.late), reversed(self.late_rows)):
+            if rows and last[rows[-1]] == last[row] and bisect_left(firsts, rows[-1] + 1) == bisect_left(firsts, row):
+                late[-1] = t
             else:
-                has, loc_a, us_a = False, None, None
-        first[i] = run_no == 0
-        if marks[i]:
-            if _usable_anchor(locs[i], t_us[i]):
-                has, loc_a, us_a = True, locs[i], t_us[i]
-            continue
-        a_has[i] = has
-        a_loc[i] = loc_a
-        a_us[i] = us_a if has else 0
-        row_loc = locs[i]
-        t = t_us[i]
-        rule = bool(has and loc_a is not None and loc_a != "" and row_loc != loc_a
-                    and t - us_a <= within[i])
-        il[i] = rule
-        if hv[i] or rule:
-            fraud[i] = True
-            if every_row:
-                has, loc_a, us_a = True, row_loc, t
-        else:
-            has, loc_a, us_a = True, row_loc, t
-    return AnchorState(has, loc_a, us_a)
-
-
-def fold_buffers(n: int) -> dict:
-    return {
-        "il": np.zeros(n, dtype=bool), "fraud": np.zeros(n, dtype=bool),
-        "a_has": np.zeros(n, dtype=bool), "a_loc": np.empty(n, dtype=object),
-        "a_us": np.zeros(n, dtype=np.int64), "first_run": np.zeros(n, dtype=bool),
-    }
-
-
-def _attach(pdf: pd.DataFrame, out: dict) -> pd.DataFrame:
-    pdf = pdf.copy()
-    pdf["is_high_value"] = pdf["_hv"].astype(bool)
-    pdf["is_impossible_location"] = out["il"]
-    pdf["fraud_flag"] = np.where(out["fraud"], FRAUD, NORMAL)
-    pdf["anchor_location"] = np.where(out["a_has"], out["a_loc"], None)
-    anchor_us = pd.Series(out["a_us"], dtype="Int64", index=pdf.index)
-    anchor_us[~out["a_has"]] = pd.NA
-    pdf["_anchor_us"] = anchor_us
-    return pdf
-
-
-def _run_keys(pdf: pd.DataFrame) -> list:
-    return list(zip(pdf["_g"].tolist(), pdf["user_id"].tolist()))
-
-
-def _fold_frame(pdf: pd.DataFrame, every_row: bool, entry: AnchorState | None):
-    n = len(pdf)
-    out = fold_buffers(n)
-    locs = [None if (v is None or v is pd.NA or (isinstance(v, float) and v != v)) else v
-            for v in pdf["location"].tolist()]
-    exit_state = fold_sorted(
-        _run_keys(pdf), pdf["_t"].tolist(), pdf["_hv"].tolist(), locs,
-        pdf["_mark"].tolist(), pdf["_w"].tolist(), entry, out, every_row)
-    return out, exit_state
-
-
-def _summary_row(columns, chunk: int, first_key, last_key, state: AnchorState) -> pd.DataFrame:
-    row = {c: [None] for c in columns}
-    row.update({"_chunk": [chunk], "_kind": [1],
-                "_s_first_g": [int(first_key[0])], "_s_first_user": [int(first_key[1])],
-                "_s_last_g": [int(last_key[0])], "_s_last_user": [int(last_key[1])],
-                "_x_has": [state.has],
-                "_x_loc": [state.loc if state.has else None],
-                "_x_us": [state.us if state.has else None]})
-    return pd.DataFrame(row, columns=columns)
-
-
-def _finish(pdf: pd.DataFrame, out: dict, chunk: int, columns) -> pd.DataFrame:
-    res = _attach(pdf, out)
-    res["_chunk"] = chunk
-    res["_first_run"] = out["first_run"]
-    res["_kind"] = 0
-    for c in _SUMMARY_ONLY:
-        res[c] = None
-    return res[columns]
-
-
-def _speculative_fold(every_row: bool, columns: list[str]):
-    """mapInPandas body: fold one range chunk from no carried-in state."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-        chunk = TaskContext.get().partitionId()
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        out, exit_state = _fold_frame(pdf, every_row, None)
-        keys = _run_keys(pdf)
-        yield _finish(pdf, out, chunk, columns)
-        yield _summary_row(columns, chunk, keys[0], keys[-1], exit_state)
-    return run
-
-
-def _refold(every_row: bool, columns: list[str], sort_cols: list[str]):
-    """applyInPandas body: refold the first run of one chunk from its true entry."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(sort_cols, kind="mergesort").reset_index(drop=True)
-        chunk = int(pdf["_chunk"].iloc[0])
-        entry = AnchorState(bool(pdf["_e_has"].iloc[0]),
-                            pdf["_e_loc"].iloc[0] if bool(pdf["_e_has"].iloc[0]) else None,
-                            int(pdf["_e_us"].iloc[0]) if bool(pdf["_e_has"].iloc[0]) else None)
-        if entry.loc is not None and isinstance(entry.loc, float):
-            entry.loc = None
-        body = pdf.drop(columns=["_e_has", "_e_loc", "_e_us"])
-        out, exit_state = _fold_frame(body, every_row, entry)
-        keys = _run_keys(body)
-        done = _finish(body, out, chunk, columns)
-        done["_first_run"] = True
-        summary = _summary_row(columns, chunk, keys[0], keys[-1], exit_state)
-        with warnings.catch_warnings():
-            warnings.simplefilter("ignore", FutureWarning)
-            return pd.concat([done, summary], ignore_index=True)
-    return run
-
-
-def _order_columns(order: Sequence[str | Column]) -> list[Column]:
-    cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    while len(cols) < 3:
-        cols.append(F.lit(0))
-    return cols[:3]
+                late.append(t)
+                rows.append(row)
+        self.late, self.late_rows = late[::-1], rows[::-1]
+
+    def _next(self, place: str | None, us: int, following: int | None) -> int | None:
+        """The first row that replaces this anchor."""
+        if not place:
+            return following
+        late = bisect_left(self.late, -(us + self.within)) - 1
+        rows = [self.free, self.first.get(place), self.late_rows[late] if late >= 0 else None]
+        return min((row for row in rows if row is not None), default=None)
+
+    def after(self, anchor: Anchor | None) -> Anchor | None:
+        """The anchor at the end of the run."""
+        if self.lost:
+            return None
+        start = 0 if self.last else None
+        row = start if anchor is None else self._next(anchor.location, anchor.us, start)
+        return anchor if row is None else self.last[row]
+
+
+class Chunk(NamedTuple):
+    """What the driver needs to know of a chunk.  ``outcomes`` are those of its
+    last run of one user, which is also the first one where ``single``."""
+
+    number: int
+    first: tuple[int, int]
+    last: tuple[int, int]
+    first_clock: int
+    last_clock: int | None
+    outcomes: Outcomes
+    single: bool
+
+
+def run_outcomes(rows: pa.Table, idle_us: int | None, every_row: bool) -> Outcomes:
+    """The outcomes of one user's rows."""
+    times, high, marks, clocks = (rows.column(c).to_numpy() for c in ("_t", "_hv", "_mark", "_o0"))
+    lost = np.zeros(len(times), bool)
+    if idle_us is not None:
+        lost[1:] = ~marks[:-1] & (clocks[1:] - np.where(marks[:-1], 0, clocks[:-1]) > idle_us)
+    may = np.flatnonzero(~high | every_row)
+    # An anchor may also be lost at a rejected row between two others.
+    gone = np.cumsum(lost)
+    before = np.append(0, gone[may[:-1]]) if len(may) else gone[:0]
+    free = marks[may] | (gone[may] > before) | every_row
+    at_end = bool(gone[-1] > (gone[may[-1]] if len(may) else 0))
+    return Outcomes(times[may].tolist(), rows.column("location").take(pa.array(may)).to_pylist(), free.tolist(),
+                    int(rows.column("_w")[0].as_py()), at_end)
+
+
+def _describe(idle_us: int | None, every_row: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, run, single, number = None, [], True, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            groups, users = batch.column("_g").to_numpy(), batch.column("user_id").to_numpy()
+            if first is None:
+                first, number = (int(groups[0]), int(users[0]), batch.column("_o0")[0].as_py()), batch.column("_chunk")[0].as_py()
+                last = first[:2]
+            if (int(groups[0]), int(users[0])) != last:
+                run, single = [], False
+            # Only the rows of the last user so far are held.
+            changes = np.flatnonzero((groups[1:] != groups[:-1]) | (users[1:] != users[:-1]))
+            if len(changes):
+                run, single = [], False
+                batch = batch.slice(int(changes[-1]) + 1)
+            run.append(batch)
+            last = int(groups[-1]), int(users[-1])
+        if first is not None:
+            rows = pa.Table.from_batches(run)
+            clock = None if rows.column("_mark")[-1].as_py() else rows.column("_o0")[-1].as_py()
+            chunk = Chunk(number, first[:2], last, first[2], clock, run_outcomes(rows, idle_us, every_row), single)
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(chunk)], pa.binary())], names=["chunk"])
+    return describe
+
+
+def first_anchors(chunks: list[Chunk], idle_us: int | None) -> dict[int, tuple[Anchor | None, tuple[int, int], int | None]]:
+    """For each chunk that goes on with a user: their anchor, the user, and the
+    clock of their row before it."""
+    entries, before, anchor = {}, None, None
+    for chunk in sorted(chunks, key=lambda c: c.number):
+        entry = None
+        if before is not None and before.last == chunk.first:
+            entries[chunk.number] = anchor, chunk.first, before.last_clock
+            idle = idle_us is not None and before.last_clock is not None and chunk.first_clock - before.last_clock > idle_us
+            entry = None if idle else anchor
+        anchor = chunk.outcomes.after(entry if chunk.single else None)
+        before = chunk
+    return entries
+
+
+def _judge(entries: dict, columns: list[str], idle_us: int | None,
+           every_row: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if judge is None:
+                judge = Judge(*entries.get(batch.column("_chunk")[0].as_py(), ()), idle_us=idle_us, every_row=every_row)
+            groups, users, times, high, within, places, marks, clocks = (
+                batch.column(c).to_pylist() for c in ("_g", "user_id", "_t", "_hv", "_w", "location", "_mark", "_o0"))
+            fired, anchors = judge.rows(list(zip(groups, users)), times, high, within, places, marks, clocks)
+            flags = [FRAUD if hv or rule else NORMAL for hv, rule in zip(high, fired)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in columns), pa.array(fired, pa.bool_()), pa.array(flags, pa.string()),
+                 pa.array([a and a[0] for a in anchors], pa.string()), pa.array([a and a[1] for a in anchors], pa.int64())],
+                names=[*columns, "is_impossible_location", "fraud_flag", "anchor_location", "_anchor_us"])
+    return judge
 
 
 def _as_long(c: Column, dtype: T.DataType | None) -> Column:
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp"))
-    return c.cast("long")
+    return F.unix_micros(c.cast("timestamp")) if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)) else c.cast("long")
 
 
-def _within_column(within) -> Column:
-    if isinstance(within, Column):
-        return within.cast("long")
-    return F.lit(duration_us(within))
+def _in_chunks(rows: DataFrame, chunks: int) -> DataFrame:
+    """Sort rows into chunks that stay as they are for every later reader."""
+    keys = ["_g", "user_id", *_ORDER]
+    # Spark samples the keys first; caching spares it from preparing the rows
+    # twice.  Rows that can't be scored leave only afterwards, so that this
+    # filter isn't pushed into an expensive decoding.
+    held = rows.persist()
+    chunked = (held.where(F.col("user_id").isNotNull() & F.col("_t").isNotNull())
+               .repartitionByRange(chunks, *keys).sortWithinPartitions(*keys)
+               .withColumn("_chunk", F.spark_partition_id()).checkpoint())
+    held.unpersist()
+    return chunked
 
 
 def score(rows: DataFrame, threshold=HIGH_VALUE_THRESHOLD, within=LOCATION_WINDOW,
           order: Sequence[str] = ("timestamp", "txn_id"), anchors: DataFrame | None = None,
-          group: str | None = None, every_row: bool = False,
+          group: str | None = None, every_row: bool = False, idle=None,
           chunks: int | None = None) -> DataFrame:
     """Score transactions; one output row per input row with a user and time.
 
@@ -274,14 +278,18 @@ def score(rows: DataFrame, threshold=HIGH_VALUE_THRESHOLD, within=LOCATION_WINDO
     are left out.
 
     * ``threshold`` (number or column) and ``within`` (duration text, seconds,
-      or a column of microseconds) parameterise the two rules per row;
+      or a column of microseconds that is the same in all of a ``group``)
+      parameterise the two rules;
     * ``anchors`` (``user_id, prev_location, prev_time``) gives saved starting
       state; an anchor is used only when its time and location are non-null
       and the location non-empty;
     * ``group`` names an integer column that splits the input into
       independent scorings (for example one per parameter setting), each
       with its own per-user state;
-    * ``every_row`` moves the anchor on every row instead of on NORMAL rows.
+    * ``every_row`` moves the anchor on every row instead of on NORMAL rows;
+    * ``idle`` (duration) forgets a user's anchor before a row that comes more
+      than that after the user's previous row, by the first ``order`` column,
+      which must be a timestamp.
 
     Adds ``is_high_value``, ``is_impossible_location``, ``fraud_flag`` and the
     anchor each row was judged against (``anchor_location``, ``anchor_time``;
@@ -289,133 +297,36 @@ def score(rows: DataFrame, threshold=HIGH_VALUE_THRESHOLD, within=LOCATION_WINDO
     """
     spark = use_utc(rows.sparkSession)
     checkpoint_root(spark)
-    n_chunks = int(chunks or spark.conf.get("spark.sql.shuffle.partitions"))
     types = {f.name: f.dataType for f in rows.schema.fields}
-    order_cols = _order_columns(order)
-    order_types = [types.get(o) if isinstance(o, str) else None for o in order] + [None] * 3
     limit = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
-
-    # Arrow turns NaN into null on the way back from pandas; remember NaNs in
-    # the JVM and restore them after the fold.
-    floats = [f.name for f in rows.schema.fields
-              if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    base = rows.select(
-        "*",
-        *[F.isnan(F.col(c)).alias(f"_nan_{c}") for c in floats],
-        (F.col(group).cast("long") if group else F.lit(0).cast("long")).alias("_g"),
-        F.unix_micros(F.col("timestamp")).alias("_t"),
-        F.coalesce((F.col("amount") > limit) & ~F.isnan(F.col("amount")), F.lit(False)).alias("_hv"),
-        _within_column(within).alias("_w"),
-        *[_as_long(c, order_types[i]).alias(_ORDER[i]) for i, c in enumerate(order_cols)],
-        F.lit(False).alias("_mark"),
-    ).withColumn("user_id", F.col("user_id").cast("long"))
-    pass_cols = rows.columns
+    keys = [_as_long(F.col(o), types[o]) for o in order] + [F.lit(0).cast("long")] * (len(_ORDER) - len(order))
+    prepared = rows.withColumns({
+        "user_id": F.col("user_id").cast("long"),
+        "_g": (F.col(group) if group else F.lit(0)).cast("long"),
+        "_t": F.unix_micros("timestamp"),
+        "_hv": F.coalesce((F.col("amount") > limit) & ~F.isnan("amount"), F.lit(False)),
+        "_w": within.cast("long") if isinstance(within, Column) else F.lit(duration_us(within)).cast("long"),
+        "_mark": F.lit(False), **dict(zip(_ORDER, keys))})
 
     if anchors is not None:
+        first = dict.fromkeys(_ORDER, F.lit(LONG_MIN))
         marks = anchors.select(
-            F.lit(0).cast("long").alias("_g"),
-            F.col("user_id").cast("long").alias("user_id"),
-            F.col("prev_location").alias("location"),
-            F.unix_micros(F.col("prev_time")).alias("_t"),
-            F.lit(False).alias("_hv"),
-            F.lit(LONG_MIN).alias("_o0"), F.lit(LONG_MIN).alias("_o1"), F.lit(LONG_MIN).alias("_o2"),
-            F.lit(True).alias("_mark"),
-        ).where(F.col("user_id").isNotNull() & F.col("_t").isNotNull()
-                & F.col("location").isNotNull() & (F.col("location") != ""))
-        base = base.unionByName(marks, allowMissingColumns=True)
-
-    # Write the prepared rows once: range partitioning samples its input in
-    # a separate pass, which would otherwise recompute an expensive upstream
-    # (payload decoding, de-duplication).  Rows that cannot be scored are
-    # dropped after the write, so that filter reaches the Parquet reader
-    # rather than being pushed into the upstream projections.
-    stamps = timestamp_columns(rows)
-    base = materialize(as_micros(base, stamps), "scoring-input").where(
-        F.col("user_id").isNotNull() & F.col("_t").isNotNull())
-    in_fields = [T.StructField(f.name, f.dataType, True) for f in base.schema.fields]
-    out_schema = T.StructType(in_fields + RESULT_FIELDS + _CHUNK_FIELDS)
-    columns = out_schema.fieldNames()
-    sort_cols = ["_g", "user_id", *_ORDER]
-
-    spec = materialize(base.repartitionByRange(n_chunks, *sort_cols)
-                       .sortWithinPartitions(*sort_cols)
-                       .mapInPandas(_speculative_fold(every_row, columns), out_schema),
-                       "scoring-chunks")
-
-    final = _repair(spec, every_row, columns, out_schema, sort_cols)
-    for c in floats:
-        final = final.withColumn(
-            c, F.when(F.col(f"_nan_{c}"), F.lit(float("nan")).cast(rows.schema[c].dataType))
-            .otherwise(F.col(c)))
-    return (from_micros(final, stamps).where("_kind = 0 AND NOT _mark")
-            .withColumn("anchor_time", F.timestamp_micros(F.col("_anchor_us")))
-            .select(*pass_cols, "is_high_value", "is_impossible_location", "fraud_flag",
-                    "anchor_location", "anchor_time"))
-
-
-_SUMMARY_COLS = ["_chunk", "_s_first_g", "_s_first_user", "_s_last_g", "_s_last_user",
-                 "_x_has", "_x_loc", "_x_us"]
-
-
-def _chain(summaries: list) -> tuple[dict, dict, dict]:
-    """Predecessor and shape of each chunk from the per-chunk summaries."""
-    summaries = sorted(summaries, key=lambda r: r["_chunk"])
-    pred, single, exits = {}, {}, {}
-    prev = None
-    for r in summaries:
-        c = r["_chunk"]
-        first = (r["_s_first_g"], r["_s_first_user"])
-        last = (r["_s_last_g"], r["_s_last_user"])
-        single[c] = first == last
-        exits[c] = AnchorState(r["_x_has"], r["_x_loc"], r["_x_us"]).key()
-        if prev is not None and (prev["_s_last_g"], prev["_s_last_user"]) == first:
-            pred[c] = prev["_chunk"]
-        prev = r
-    return pred, single, exits
-
-
-def _repair(spec: DataFrame, every_row: bool, columns, out_schema, sort_cols) -> DataFrame:
-    """Refold the first run of chunks whose carried-in state was guessed wrong,
-    until no chunk's exit state changes."""
-    spark = spec.sparkSession
-    summaries = [r.asDict() for r in spec.where("_kind = 1").select(*_SUMMARY_COLS).collect()]
-    pred, single, exits = _chain(summaries)
-    assumed = {c: (False, None, None) for c in pred}
-    latest: dict[int, int] = {}
-    rounds: list[DataFrame] = []
-    first_runs = spec.where("_kind = 0 AND _first_run")
-    entry_schema = T.StructType([
-        T.StructField("_chunk", T.IntegerType()), T.StructField("_e_has", T.BooleanType()),
-        T.StructField("_e_loc", T.StringType()), T.StructField("_e_us", T.LongType())])
-    while True:
-        todo = {}
-        for c in sorted(pred):
-            entry = exits[pred[c]]
-            if entry != assumed[c]:
-                todo[c] = entry
-        if not todo:
-            break
-        entries = spark.createDataFrame(
-            [(c, e[0], e[1], e[2]) for c, e in todo.items()], entry_schema)
-        redone = materialize(first_runs.join(F.broadcast(entries), "_chunk")
-                             .groupBy("_chunk")
-                             .applyInPandas(_refold(every_row, columns, sort_cols), out_schema),
-                             "scoring-repair")
-        k = len(rounds)
-        rounds.append(redone)
-        for r in redone.where("_kind = 1").select(*_SUMMARY_COLS).collect():
-            c = r["_chunk"]
-            assumed[c] = todo[c]
-            latest[c] = k
-            if single[c]:
-                exits[c] = AnchorState(r["_x_has"], r["_x_loc"], r["_x_us"]).key()
-    if not rounds:
-        return spec
-    picks = spark.createDataFrame(list(latest.items()), "_chunk int, _round int")
-    repaired = F.broadcast(picks.select("_chunk"))
-    result = spec.join(repaired, "_chunk", "left_anti").unionByName(
-        spec.join(repaired, "_chunk", "left_semi").where("NOT _first_run"))
-    for k, redone in enumerate(rounds):
-        mine = F.broadcast(picks.where(F.col("_round") == k).select("_chunk"))
-        result = result.unionByName(redone.where("_kind = 0").join(mine, "_chunk", "left_semi"))
-    return result
+            F.lit(0).cast("long").alias("_g"), F.col("user_id").cast("long").alias("user_id"),
+            F.col("prev_location").alias("location"), F.unix_micros("prev_time").alias("_t"), F.lit(False).alias("_hv"),
+            F.lit(0 if isinstance(within, Column) else duration_us(within)).cast("long").alias("_w"),
+            F.lit(True).alias("_mark"), *[value.alias(name) for name, value in first.items()],
+        ).where("user_id IS NOT NULL AND _t IS NOT NULL AND location <> ''")
+        prepared = prepared.unionByName(marks, allowMissingColumns=True)
+
+    idle_us = None if idle is None else duration_us(idle)
+    sorted_rows = _in_chunks(prepared, int(chunks or spark.conf.get("spark.sql.shuffle.partitions")))
+    described = sorted_rows.select("_chunk", *_RULE_COLUMNS).mapInArrow(_describe(idle_us, every_row), "chunk binary")
+    entries = first_anchors([pickle.loads(r.chunk) for r in described.collect()], idle_us)
+
+    columns = [*rows.columns, "_hv", "_mark"]
+    results = [T.StructField("is_impossible_location", T.BooleanType()), T.StructField("fraud_flag", T.StringType()),
+               T.StructField("anchor_location", T.StringType()), T.StructField("_anchor_us", T.LongType())]
+    schema = T.StructType([T.StructField(c, sorted_rows.schema[c].dataType) for c in columns] + results)
+    return (sorted_rows.mapInArrow(_judge(entries, columns, idle_us, every_row), schema).where("NOT _mark")
+            .select(*rows.columns, F.col("_hv").alias("is_high_value"), "is_impossible_location", "fraud_flag",
+                    "anchor_location", F.timestamp_micros("_anchor_us").alias("anchor_time")))

@@ -296,31 +296,34 @@ def screen_and_report(spark: SparkSession, data_dir: str, duration="6 hours") ->
 
 def expiry_verdict_effect(spark: SparkSession, data_dir: str, state_ttl="10 minutes") -> DataFrame:
     """Topic transactions whose arrival-order verdict changes because the
-    live scorer forgets a user's anchor after ``state_ttl`` without a row.
-
-    Taking each record's arrival as its processing time, expiry splits a
-    user's arrival-ordered records into sessions at every gap longer than
-    ``state_ttl`` (any record renews the state); each session starts with no
-    anchor.  The session start is a running maximum of break arrivals (the
-    chunked scan), and the sessions are scored as independent groups of the
-    chunked scorer, with the no-expiry verdict riding along.
-    """
-    from paysift.functions.timeparts import duration_us
-    from paysift.operators.scan import prior_max
-    plain = score(topic_transactions(spark, data_dir), order=("arrival", "partition", "offset"))
-    rows = plain.select("txn_id", F.col("user_id").cast("long").alias("user_id"), "timestamp",
-                        "merchant_category", "amount", "location", "arrival", "partition", "offset",
-                        F.col("fraud_flag").alias("without_expiry"),
-                        F.unix_micros("arrival").alias("_a"), F.col("partition").cast("long").alias("_p"))
-    previous = prior_max(rows, "user_id", ["_a", "_p", "offset"], "_a")
-    breaks = previous.withColumn(
-        "_break", F.when(F.col("prior_max").isNull()
-                         | (F.col("_a") - F.col("prior_max") > F.lit(duration_us(state_ttl))),
-                         F.col("_a")).otherwise(F.lit(0)))
-    sessions = prior_max(breaks.drop("prior_max"), "user_id", ["_a", "_p", "offset"], "_break")
-    keyed = sessions.withColumn("_session", F.greatest(F.col("_break"), F.coalesce("prior_max", F.lit(0))))
-    with_expiry = score(keyed.drop("prior_max", "_break"), order=("arrival", "partition", "offset"),
-                        group="_session")
+    live scorer forgets a user's anchor after ``state_ttl`` without a row,
+    taking each record's arrival as its processing time."""
+    order = ("arrival", "partition", "offset")
+    plain = score(topic_transactions(spark, data_dir), order=order)
+    rows = plain.select("txn_id", "user_id", "timestamp", "merchant_category", "amount", "location", "arrival",
+                        "partition", "offset", F.col("fraud_flag").alias("without_expiry"))
+    with_expiry = score(rows, order=order, idle=state_ttl)
     return (with_expiry.where(F.col("fraud_flag") != F.col("without_expiry"))
             .select("txn_id", F.col("user_id").cast("int").alias("user_id"), "timestamp", "arrival",
                     "without_expiry", F.col("fraud_flag").alias("with_expiry")))
+
+
+def live_replay_report(spark: SparkSession, data_dir: str, state_ttl="10 minutes", duration="6 hours") -> DataFrame:
+    """The reports the live system would have published for this topic.
+
+    Two clocks run through one pass over each user's records.  Arrival decides
+    in which order they are judged and when an idle user's anchor is forgotten;
+    event time decides the location rule and the window.  A window is closed
+    once, at its end, and counts only records that had arrived by then; the
+    others are its ``late_rows``.
+    """
+    scored = score(topic_transactions(spark, data_dir), order=("arrival", "partition", "offset"), idle=state_ttl)
+    seen = F.col("arrival") < F.col("window_end")
+    counts = (windows.timed(scored, duration).groupBy(*windows.WINDOW_COLUMNS)
+              .agg(F.count_if(seen).alias("total_ingress_count"),
+                   F.count_if(seen & (F.col("fraud_flag") == NORMAL)).alias("validated_count"),
+                   F.count_if(seen & (F.col("fraud_flag") == FRAUD)).alias("fraud_count"),
+                   F.count_if(~seen).alias("late_rows")))
+    return windows.with_percentages(counts).select(
+        *windows.WINDOW_COLUMNS, "total_ingress_count", "validated_count", "fraud_count",
+        "validated_percentage", "fraud_percentage", "late_rows")

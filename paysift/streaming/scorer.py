@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paysift.functions.rules import HIGH_VALUE_THRESHOLD, LOCATION_WINDOW, high_value
 from paysift.functions.timeparts import duration_us
-from paysift.operators.scoring import AnchorState, fold_buffers, fold_sorted
+from paysift.operators.scoring import Anchor, Judge
 
 STATE_SCHEMA = T.StructType([
     T.StructField("has", T.BooleanType()),
@@ -76,19 +76,18 @@ def _state_function(within_us: int, ttl_ms: int | None, saved: bool):
         order = np.lexsort((pdf["txn_id"].to_numpy(dtype=np.int64), t_us))
         if state.exists:
             has, loc, us = state.get
-            entry = AnchorState(bool(has), loc, us)
+            entry = Anchor(loc, us) if has else None
         else:
             loc0, us0 = _clean(pdf["_init_loc"].iat[0]), _clean(pdf["_init_us"].iat[0])
             usable = loc0 is not None and loc0 != "" and us0 is not None
-            entry = AnchorState(usable, loc0 if usable else None, int(us0) if usable else None)
+            entry = Anchor(loc0, int(us0)) if usable else None
         n = len(pdf)
-        out = fold_buffers(n)
         hv = pdf["_hv"].to_numpy(dtype=bool)[order]
         locs = [_clean(v) for v in pdf["location"].to_numpy(dtype=object)[order]]
-        exit_state = fold_sorted([0] * n, t_us[order].tolist(), hv.tolist(), locs,
-                                 [False] * n, [within_us] * n, entry, out)
-        state.update((exit_state.has, exit_state.loc if exit_state.has else None,
-                      exit_state.us if exit_state.has else None))
+        judge = Judge(entry, key=0)
+        fired = np.array(judge.rows([0] * n, t_us[order].tolist(), hv.tolist(), [within_us] * n, locs,
+                                    [False] * n, [0] * n)[0], bool)
+        state.update((judge.anchor is not None, *(judge.anchor or (None, None))))
         if ttl_ms is not None:
             state.setTimeoutDuration(ttl_ms)
         yield pd.DataFrame({
@@ -100,8 +99,8 @@ def _state_function(within_us: int, ttl_ms: int | None, saved: bool):
             "location": pdf["location"].to_numpy(dtype=object)[order],
             "_nan": pdf["_nan"].to_numpy(dtype=bool)[order],
             "is_high_value": hv,
-            "is_impossible_location": out["il"],
-            "fraud_flag": np.where(out["fraud"], "FRAUD", "NORMAL"),
+            "is_impossible_location": fired,
+            "fraud_flag": np.where(hv | fired, "FRAUD", "NORMAL"),
         })
     return step
 

@@ -6,10 +6,11 @@ import io
 import random
 from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from paysift.operators.scoring import score
+from paysift.operators.scoring import Anchor, Judge, run_outcomes, score
 from paysift.streaming.scorer import score_stream
 
 BASE = datetime(2026, 5, 7, 21, 0, 0, tzinfo=timezone.utc)
@@ -152,7 +153,6 @@ def test_stream_scorer_carries_state_across_batches(spark, tmp_path):
     out = tmp_path / "out"
     q = (score_stream(stream).writeStream.format("parquet").option("path", str(out))
          .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True))
-    import pyarrow as pa
     import pyarrow.parquet as pq
     arrow_schema = pa.schema([("txn_id", pa.int64()), ("user_id", pa.int64()),
                               ("timestamp", pa.timestamp("us", tz="UTC")),
@@ -186,7 +186,6 @@ def test_parameter_sweep_matches_single_runs(spark, sf001):
 
 
 def _write_step(path, rows):
-    import pyarrow as pa
     import pyarrow.parquet as pq
     schema = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
                         ("timestamp", pa.timestamp("us", tz="UTC")), ("key", pa.binary()), ("value", pa.binary())])
@@ -261,11 +260,9 @@ def test_state_expires_after_idle_processing_time(spark, tmp_path, saved):
     assert got == {1: "NORMAL", 2: "NORMAL"}
 
 
-def test_repair_cascades_through_many_chunks(spark):
-    """A made-up user cycling through three places every 30 s: a chunk that
-    starts on the second or third place and is folded from no anchor never
-    re-converges with the true fold, so chunk exits depend on their entries
-    and repairs must cascade chunk by chunk through several rounds."""
+def test_verdicts_that_depend_on_all_chunks_before(spark):
+    """A made-up user cycling through three places every 30 s never settles:
+    each chunk's last anchor depends on its first one, through all chunks."""
     rows = [(i, 1, BASE + timedelta(seconds=30 * i), 10.0, ("USA", "UK", "Japan")[i % 3])
             for i in range(240)]
     rows += [(1000 + i, 2, BASE + timedelta(seconds=i), 10.0, "USA") for i in range(20)]
@@ -274,3 +271,57 @@ def test_repair_cascades_through_many_chunks(spark):
     assert sum(v == "FRAUD" for v in want.values()) == 160
     got = {r.txn_id: r.fraud_flag for r in score(df, chunks=6).collect()}
     assert got == want
+
+
+def random_run(rng, n):
+    """Made-up rows of one user: (time, rejected for its amount, location, clock)."""
+    clock, rows = 0, []
+    for _ in range(n):
+        clock += rng.choice([0, 1, 3, 8, 11])
+        rows.append((clock - rng.choice([0, 0, 2, 15]), rng.random() < 0.2, rng.choice(["a", "a", "b", "c", "", None]), clock))
+    return rows
+
+
+@pytest.mark.parametrize("idle_us", [None, 10])
+def test_outcomes_of_a_run_match_its_fold(idle_us):
+    rng = random.Random(12)
+    for _ in range(1500):
+        rows = random_run(rng, rng.randint(1, 12))
+        times, high, places, clocks = map(list, zip(*rows))
+        n = len(rows)
+        table = pa.table({"_t": times, "_hv": high, "_mark": [False] * n, "_o0": clocks, "_w": [5] * n,
+                          "location": pa.array(places, pa.string())})
+        outcomes = run_outcomes(table, idle_us, False)
+        for entry in [None, *(Anchor(place, us) for place in ("a", "c", "x", "", None) for us in (-9, 0, 4, 30))]:
+            judge = Judge(entry, key=0, idle_us=idle_us)
+            judge.rows([0] * n, times, high, [5] * n, places, [False] * n, clocks)
+            assert outcomes.after(entry) == judge.anchor
+
+
+def test_idle_users_are_forgotten_in_any_chunking(spark):
+    rng = random.Random(3)
+    rows = [(i, user, BASE + timedelta(microseconds=t), 9000.0 if hv else 1.0, place, BASE + timedelta(microseconds=clock))
+            for user in (1, 2) for i, (t, hv, place, clock) in enumerate(random_run(rng, 300), 1000 * user)]
+    want = {}
+    for user in (1, 2):
+        anchor, seen = None, None
+        for i, _, t, amount, place, clock in (r for r in rows if r[1] == user):
+            if seen is not None and clock - seen > timedelta(microseconds=10):
+                anchor = None
+            seen = clock
+            fraud = amount > 5000 or (anchor is not None and anchor[0] not in (None, "") and place != anchor[0]
+                                      and t - anchor[1] <= timedelta(microseconds=5))
+            want[i] = "FRAUD" if fraud else "NORMAL"
+            anchor = anchor if fraud else (place, t)
+    df = spark.createDataFrame(rows, SCHEMA + ", arrival timestamp")
+    for chunks in (1, 4, 30):
+        got = {r.txn_id: r.fraud_flag for r in score(df, within=5e-6, order=("arrival", "txn_id"), idle=1e-5, chunks=chunks).collect()}
+        assert got == want
+
+
+def test_large_ids_survive_with_saved_anchors(spark):
+    ids = [2 ** 53 + 1 + 2 * k for k in range(50)]
+    rows = spark.createDataFrame([(i, i, BASE, 10.0, "UK") for i in ids], SCHEMA)
+    anchors = spark.createDataFrame([(ids[0], "USA", BASE)], "user_id long, prev_location string, prev_time timestamp")
+    got = {r.txn_id: (r.user_id, r.fraud_flag) for r in score(rows, anchors=anchors).collect()}
+    assert got == {i: (i, "FRAUD" if i == ids[0] else "NORMAL") for i in ids}

@@ -121,3 +121,28 @@ def test_expiry_verdict_effect_matches_brute_force(spark, sf01):
     got = {r.txn_id: (r.without_expiry, r.with_expiry) for r in rescoring.expiry_verdict_effect(spark, sf01).collect()}
     assert set(got) == expected
     assert all(got[t] == (plain[t], want[t]) for t in got)
+
+
+def test_live_replay_matches_a_plain_replay(spark, sf01):
+    from collections import defaultdict
+    from datetime import timedelta
+    rows = rescoring.topic_transactions(spark, sf01).where("user_id IS NOT NULL AND timestamp IS NOT NULL").collect()
+    want, anchors, seen = defaultdict(lambda: [0, 0, 0, 0]), {}, {}
+    for r in sorted(rows, key=lambda r: (r.arrival, r.partition, r.offset)):
+        if r.user_id in seen and r.arrival - seen[r.user_id] > timedelta(seconds=600):
+            anchors.pop(r.user_id, None)
+        seen[r.user_id] = r.arrival
+        place, time = anchors.get(r.user_id, (None, None))
+        high = r.amount is not None and r.amount == r.amount and r.amount > 5000
+        fraud = high or (bool(place) and r.location != place and r.timestamp - time <= timedelta(seconds=600))
+        if not fraud:
+            anchors[r.user_id] = (r.location, r.timestamp)
+        start = r.timestamp.replace(hour=r.timestamp.hour // 6 * 6, minute=0, second=0, microsecond=0)
+        if r.arrival < start + timedelta(hours=6):
+            want[start][0] += 1
+            want[start][2 if fraud else 1] += 1
+        else:
+            want[start][3] += 1
+    got = {r.window_start: [r.total_ingress_count, r.validated_count, r.fraud_count, r.late_rows]
+           for r in rescoring.live_replay_report(spark, sf01).collect()}
+    assert got == want and sum(w[3] for w in want.values()) > 0
