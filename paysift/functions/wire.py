@@ -51,14 +51,12 @@ def payload_text(value: Column) -> Column:
 def parse_event_time(text: Column) -> Column:
     """Event-time text to a UTC instant; anything not matching is null.
 
-    The strict pattern check comes first; the text is then normalised to
-    'T' and an explicit offset ('Z' when none was given, so no offset means
-    UTC whatever the session zone) and parsed with ``try_to_timestamp``,
-    which gives null for impossible dates instead of failing the query.
+    The strict pattern check comes first.  Text without an offset is given
+    'Z', so it means UTC whatever the session zone, and ``try_cast`` gives
+    null for impossible dates instead of failing the query.
     """
-    t_form = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
-    zoned = F.when(t_form.rlike(r"(Z|[+-]\d{2}:\d{2})$"), t_form).otherwise(F.concat(t_form, F.lit("Z")))
-    parsed = F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+    zoned = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    parsed = F.concat(text, F.when(zoned, F.lit("")).otherwise(F.lit("Z"))).try_cast("timestamp")
     return F.when(text.rlike(TIMESTAMP_PATTERN), parsed)
 
 
