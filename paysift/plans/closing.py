@@ -9,62 +9,57 @@ For every window in range that holds stored rows, a close writes
 * ``fraud_by_category_yyyyMMdd_HHmm.csv``: categories sorted by code point,
   only for windows with fraud rows.
 
-All outputs are named by window start, so a rerun replaces exactly the
-windows it covers.  They all come from one snapshot of the stored table,
-written once, partitioned by window, under the run's checkpoint folder: the
-reports are aggregates of it, and each window's export reads only its own
-partition of it.  Only per-window report lines (one per window, a few per
-category) reach the driver, to be written as the named CSV files.
+All outputs come from one snapshot of the stored table.  Each kind is written
+for all windows by a single Spark job, partitioned by window in the run's own
+folder, and then published: moved to its name.  So the number of jobs does not
+depend on the number of windows, and no report rows pass through the driver.  A
+rerun replaces exactly the windows it covers; what it replaces is moved to
+``_superseded/<run>`` in the same folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.rules import is_validated
 from paysift.functions.timeparts import BOUND_TEXT, FILE_STAMP, SIX_HOURS, utc_text
 from paysift.operators import runs, windows
-from paysift.session import run_folder, use_utc
-from paysift.sources.files import exists, write_text
+from paysift.session import materialize, run_folder, shuffle_partitions, use_utc
+from paysift.sources.files import Output, publish, single_file, staged_parts
 from paysift.sources.tables import export_runs, stored_table
-from paysift.streaming.sinks import join_path, read_or_empty
+from paysift.streaming.sinks import join_path
 
 EXPORT_COLUMNS = ["user_id", "timestamp", "merchant_category", "amount", "location", "fraud_flag"]
-RECONCILIATION_HEADER = ("window_start,window_end,total_ingress_count,validated_count,fraud_count,"
-                         "validated_percentage,fraud_percentage,report_generated_at")
-CATEGORY_HEADER = "merchant_category,fraud_attempts,window_start,window_end"
+RECONCILIATION_COLUMNS = ["window_start", "window_end", "total_ingress_count", "validated_count", "fraud_count",
+                          "validated_percentage", "fraud_percentage", "report_generated_at"]
+CATEGORY_COLUMNS = ["merchant_category", "fraud_attempts", "window_start", "window_end"]
+# A window with more rows than this is exported to several files.
+FILE_ROWS = 5_000_000
+# Plain CSV: quotes only where needed and doubled inside, texts as they are.
+CSV_OPTIONS = {"header": True, "escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
 
 
 def _keyed(df: DataFrame) -> DataFrame:
     return df.withColumn("window_key", utc_text(F.col("window_start"), FILE_STAMP))
 
 
-def snapshot(stored: DataFrame, folder: str, start=None, end=None, duration=SIX_HOURS,
-             only: DataFrame | None = None) -> DataFrame:
-    """Write the rows to close, tagged and partitioned by window, once."""
+def snapshot(stored: DataFrame, start=None, end=None, duration=SIX_HOURS, only: DataFrame | None = None) -> DataFrame:
+    """The rows to close, tagged with their window and written once."""
     rows = windows.timed(windows.in_range(stored, start, end), duration)
     if only is not None:
-        rows = rows.join(F.broadcast(only.select("window_start")), "window_start", "left_semi")
-    path = join_path(folder, "snapshot")
-    keyed = _keyed(rows)
-    # Range-partition on (window, id): each task covers a contiguous run of
-    # windows (few files per window) and a large window is still split
-    # across tasks by id.
-    (keyed.repartitionByRange(int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                              "window_start", "txn_id")
-     .write.partitionBy("window_key").parquet(path))
-    return read_or_empty(stored.sparkSession, path, keyed.schema)
-
-
-def _csv_field(v: str | None) -> str:
-    if v is None:
-        return ""
-    if any(ch in v for ch in ',"\n\r'):
-        return '"' + v.replace('"', '""') + '"'
-    return v
+        rows = rows.join(only.select("window_start"), "window_start", "left_semi")
+    return materialize(_keyed(rows), "closed-rows")
+
+
+def _window_rows(rows: DataFrame) -> dict[str, int]:
+    """How many rows each window has; there are a few windows for each day."""
+    return {r.window_key: r["count"] for r in rows.groupBy("window_key").count().collect()}
 
 
 def reconciliation_text(report: DataFrame) -> DataFrame:
@@ -97,53 +92,37 @@ def category_text(by_category: DataFrame) -> DataFrame:
         utc_text(F.col("window_end"), BOUND_TEXT).alias("window_end"))
 
 
-def write_reconciliation_files(text: DataFrame, out: str) -> None:
+def stage_files(text: DataFrame, columns: list[str], folder: str) -> list[Output]:
+    """Write one CSV file for each ``file_name``, in the order of ``line``, if
+    there is one."""
+    order = ["file_name", *(["line"] if "line" in text.columns else [])]
     spark = text.sparkSession
-    cols = text.columns[1:]
-    for r in text.collect():
-        body = ",".join(_csv_field(r[c]) for c in cols)
-        write_text(spark, join_path(out, r["file_name"]), f"{RECONCILIATION_HEADER}\n{body}\n")
-
-
-def write_category_files(text: DataFrame, out: str, keys: Iterable[str] = ()) -> None:
-    """One file for each window with fraud rows.  Of the closed windows
-    ``keys``, one that has none any more keeps no outdated lines: a file that
-    an earlier run left is replaced by its header alone."""
-    spark = text.sparkSession
-    files: dict[str, list] = {}
-    for r in text.collect():
-        files.setdefault(r["file_name"], []).append(r)
-    for name, rows in files.items():
-        rows.sort(key=lambda r: r["line"])
-        lines = [",".join(_csv_field(r[c]) for c in
-                          ("merchant_category", "fraud_attempts", "window_start", "window_end"))
-                 for r in rows]
-        write_text(spark, join_path(out, name), CATEGORY_HEADER + "\n" + "\n".join(lines) + "\n")
-    for name in {f"fraud_by_category_{key}.csv" for key in keys} - files.keys():
-        if exists(spark, join_path(out, name)):
-            write_text(spark, join_path(out, name), CATEGORY_HEADER + "\n")
-
-
-# Window exports submitted to Spark at the same time (independent jobs).
-CONCURRENT_EXPORTS = 16
-
-
-def export_windows(snap: DataFrame, keys: list[str], out: str) -> None:
-    """Each window's validated rows to ``validated_transactions_<key>``.
-
-    Each export reads only its window's partition of the snapshot; the
-    exports are independent jobs, submitted a few at a time so the cluster
-    stays busy when windows are small.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    def one(key: str) -> None:
-        part = snap.where(F.col("window_key") == F.lit(key))
-        (part.where(is_validated(F.col("fraud_flag"))).select(*EXPORT_COLUMNS)
-         .write.mode("overwrite").parquet(join_path(out, f"validated_transactions_{key}")))
-
-    with ThreadPoolExecutor(max_workers=CONCURRENT_EXPORTS) as pool:
-        list(pool.map(one, keys))
+    text.repartition(shuffle_partitions(spark), "file_name").sortWithinPartitions(*order).select("file_name", *columns) \
+        .write.partitionBy("file_name").options(**CSV_OPTIONS).csv(folder)
+    return [Output(name, single_file(spark, part)) for name, part in staged_parts(spark, folder, "file_name").items()]
+
+
+def stage_exports(snap: DataFrame, counts: dict[str, int], folder: str) -> list[Output]:
+    """Write the validated rows of all windows: each to one file, or to several
+    where windows are large."""
+    spark = snap.sparkSession
+    rows = snap.where(is_validated(F.col("fraud_flag"))).select(*EXPORT_COLUMNS, "window_key")
+    files = -(-max(counts.values(), default=0) // FILE_ROWS) or 1
+    rows.repartition(shuffle_partitions(spark), "window_key", F.pmod(F.xxhash64(*EXPORT_COLUMNS), F.lit(files))) \
+        .sortWithinPartitions("window_key").write.partitionBy("window_key").parquet(join_path(folder, "windows"))
+    parts = staged_parts(spark, join_path(folder, "windows"), "window_key")
+    empty = join_path(folder, "empty")
+    if counts.keys() - parts.keys():
+        spark.createDataFrame([], rows.drop("window_key").schema).coalesce(1).write.parquet(empty)
+    return [Output(f"validated_transactions_{key}", parts.get(key, empty), key not in parts) for key in counts]
+
+
+def _category_outputs(text: DataFrame, keys: Iterable[str], folder: str) -> list[Output]:
+    """The category files; a window without fraud rows has none, not even one
+    that an earlier run left."""
+    staged = {o.name: o for o in stage_files(text, CATEGORY_COLUMNS, folder)}
+    names = [f"fraud_by_category_{key}.csv" for key in keys]
+    return [staged.get(name, Output(name, None)) for name in names]
 
 
 def close(stored: DataFrame, out: str, start=None, end=None, generated_at=None,
@@ -151,13 +130,18 @@ def close(stored: DataFrame, out: str, start=None, end=None, generated_at=None,
     """Close windows of ``stored``; returns the reconciliation report."""
     spark = use_utc(stored.sparkSession)
     work = run_folder(spark, "close-windows")
-    snap = snapshot(stored, work, start, end, duration, only)
+    snap = snapshot(stored, start, end, duration, only)
+    counts = _window_rows(snap)
     report = windows.reconcile(snap, duration, generated_at).checkpoint(eager=True)
-    by_category = windows.fraud_by_category(snap, duration)
-    keys = [r["k"] for r in _keyed(report).select(F.col("window_key").alias("k")).collect()]
-    export_windows(snap, keys, out)
-    write_reconciliation_files(reconciliation_text(report), out)
-    write_category_files(category_text(by_category), out, keys)
+    by_category = category_text(windows.fraud_by_category(snap, duration))
+    # The three kinds don't depend on each other, so small closes overlap.
+    stages = [lambda: stage_exports(snap, counts, join_path(work, "exports")),
+              lambda: stage_files(reconciliation_text(report), RECONCILIATION_COLUMNS, join_path(work, "reconciliation")),
+              lambda: _category_outputs(by_category, counts, join_path(work, "categories"))]
+    with ThreadPoolExecutor(len(stages)) as pool:
+        staged = [pool.submit(inheritable_thread_target(spark)(stage)) for stage in stages]
+        outputs = [output for stage in staged for output in stage.result()]
+    publish(spark, outputs, out, work.rsplit("/", 1)[1])
     return report
 
 
@@ -186,15 +170,20 @@ def reconciliation_csv(spark: SparkSession, data_dir: str, out: str | None = Non
                        generated_at=None) -> DataFrame:
     """Write one reconciliation CSV per window; return their text fields."""
     text = reconciliation_text(windows.reconcile(stored_table(spark, data_dir), SIX_HOURS, generated_at))
+    work = run_folder(spark, "reconciliation-csv")
     text = text.checkpoint(eager=True)
-    write_reconciliation_files(text, _out(spark, out, "reconciliation-csv"))
+    publish(spark, stage_files(text, RECONCILIATION_COLUMNS, join_path(work, "staged")),
+            out or join_path(work, "reports"), work.rsplit("/", 1)[1])
     return text
 
 
 def fraud_by_category_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write one fraud-by-category CSV per window with fraud rows."""
-    text = category_text(windows.fraud_by_category(stored_table(spark, data_dir))).checkpoint(eager=True)
-    write_category_files(text, _out(spark, out, "fraud-by-category-csv"))
+    stored = stored_table(spark, data_dir)
+    work = run_folder(spark, "fraud-by-category-csv")
+    text = category_text(windows.fraud_by_category(stored)).checkpoint(eager=True)
+    outputs = _category_outputs(text, _window_rows(_keyed(windows.timed(stored))), join_path(work, "staged"))
+    publish(spark, outputs, out or join_path(work, "reports"), work.rsplit("/", 1)[1])
     return text
 
 
@@ -202,8 +191,8 @@ def export_validated_parquet(spark: SparkSession, data_dir: str, out: str | None
                              start=None, end=None) -> DataFrame:
     """Export each window's validated rows; return the rows written."""
     spark = use_utc(spark)
-    target = _out(spark, out, "export-validated")
-    snap = snapshot(stored_table(spark, data_dir), run_folder(spark, "export-snapshot"), start, end)
-    keys = [r["window_key"] for r in snap.select("window_key").distinct().collect()]
-    export_windows(snap, keys, target)
+    work = run_folder(spark, "export-validated")
+    snap = snapshot(stored_table(spark, data_dir), start, end)
+    publish(spark, stage_exports(snap, _window_rows(snap), join_path(work, "staged")),
+            out or join_path(work, "reports"), work.rsplit("/", 1)[1])
     return snap.where(is_validated(F.col("fraud_flag"))).select("window_key", *EXPORT_COLUMNS)

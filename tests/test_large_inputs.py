@@ -1,6 +1,7 @@
 """Tables in several files, far dates, unusual payloads and reruns."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -76,4 +77,6 @@ def test_a_rerun_leaves_no_outdated_categories(spark, tmp_path):
     name = os.path.join(tmp_path, "fraud_by_category_20260302_0000.csv")
     assert "food" in open(name).read()
     closing.close(stored("NORMAL"), str(tmp_path))
-    assert open(name).read().splitlines() == [closing.CATEGORY_HEADER]
+    assert not os.path.exists(name)
+    # The replaced file is kept aside.
+    assert len(glob.glob(os.path.join(tmp_path, "_superseded", "*", os.path.basename(name)))) == 1

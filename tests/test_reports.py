@@ -96,10 +96,10 @@ def test_close_writes_named_outputs_and_reruns_replace(spark, tmp_path):
     assert spark.read.parquet(os.path.join(out, "validated_transactions_20260507_0000")).count() == 0
     assert spark.read.parquet(os.path.join(out, "validated_transactions_20260507_0600")).count() == 1
     text = open(os.path.join(out, "reconciliation_report_20260507_0600.csv")).read().splitlines()
-    assert text[0] == closing.RECONCILIATION_HEADER
+    assert text[0] == ",".join(closing.RECONCILIATION_COLUMNS)
     assert text[1].startswith("2026-05-07 06:00:00+00:00,2026-05-07 12:00:00+00:00,2,1,1,50.0,50.0,")
     cat = open(os.path.join(out, "fraud_by_category_20260507_0600.csv")).read().splitlines()
-    assert cat == [closing.CATEGORY_HEADER, "fuel,1,2026-05-07 06:00:00+00:00,2026-05-07 12:00:00+00:00"]
+    assert cat == [",".join(closing.CATEGORY_COLUMNS), "fuel,1,2026-05-07 06:00:00+00:00,2026-05-07 12:00:00+00:00"]
     # A rerun with a late row replaces that window's outputs only.
     late = spark.createDataFrame(rows + [(5, 3, DAY + timedelta(hours=8), "food", 10.0, "UK", "NORMAL", 2, DAY)],
                                  SCHEMA)
@@ -109,6 +109,23 @@ def test_close_writes_named_outputs_and_reruns_replace(spark, tmp_path):
     assert os.path.getmtime(os.path.join(out, "reconciliation_report_20260507_0000.csv")) == before
 
 
+def test_the_number_of_jobs_does_not_depend_on_the_windows(spark, tmp_path):
+    def jobs(n, out):
+        group = f"close-{n}"
+        rows = [(i, 1, DAY + timedelta(hours=6 * i), "a,b" if i % 2 else 'say "hi"', 10.0, "UK", "FRAUD" if i % 3 else "NORMAL", 1, DAY)
+                for i in range(n)]
+        df = spark.createDataFrame(rows, SCHEMA)
+        spark.sparkContext.setJobGroup(group, "close windows")
+        closing.close(df, str(out))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(30, tmp_path / "many") <= jobs(6, tmp_path / "few") + 2
+    text = open(tmp_path / "many" / "fraud_by_category_20260507_0600.csv").read().splitlines()
+    assert text[1].startswith('"a,b",1,')
+    text = open(tmp_path / "many" / "fraud_by_category_20260507_1200.csv").read().splitlines()
+    assert text[1].startswith('"say ""hi""",1,')
+
+
 def test_csv_jobs_render_text(spark, sf01, tmp_path):
     text = closing.reconciliation_csv(spark, sf01, out=str(tmp_path / "r"), generated_at="2026-04-05T00:00:00Z")
     r = text.orderBy("file_name").first()
