@@ -4,6 +4,9 @@ The panels are: throughput over time, total processed, fraud attempts by
 merchant category, the flag breakdown, and ingress against validated
 transactions (as counts and as money).  Each is a single aggregate over the
 scan; bounds, where given, are pushed into the Parquet reader.
+
+A dashboard that is looked at often should keep ``dashboard_totals`` up to date
+and take its panels from them (``paysift.operators.totals``).
 """
 
 from __future__ import annotations
@@ -12,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.rules import is_validated, money_sum, percentage
-from paysift.operators import windows
+from paysift.operators import totals, windows
 from paysift.plans.sqlparts import pct
+from paysift.session import run_folder
 from paysift.sources.tables import stored_table
 
 
@@ -103,3 +107,20 @@ SELECT to_timestamp((epoch_us("timestamp") - epoch_us("timestamp") % 3600000000)
        {pct("count(*) FILTER (WHERE fraud_flag IS DISTINCT FROM 'NORMAL')", 'count(*)')} AS fraud_percentage
 FROM scored_txns WHERE "timestamp" IS NOT NULL GROUP BY 1
 """
+
+
+def dashboard_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Bring the per-minute totals in ``folder`` up to date and return them.
+    Only batches stored since the last run with this folder are read."""
+    stored = stored_table(spark, data_dir)
+    target = folder or run_folder(spark, "dashboard-totals")
+    totals.refresh(stored, target)
+    return totals.current(spark, target)
+
+
+DASHBOARD_TOTALS_SQL = """
+SELECT to_timestamp((epoch_us("timestamp") - epoch_us("timestamp") % 60000000) / 1000000) AS bucket_start,
+       merchant_category, fraud_flag, count(*) AS transactions,
+       coalesce(sum(amount) FILTER (WHERE NOT isnan(amount)), 0.0) AS amount_sum
+FROM scored_txns GROUP BY ALL
+"""
