@@ -71,7 +71,7 @@ class WordMarker:
         fixed[ends[:-1][np.diff(ends) > 0]] = True
         names, starts = words, np.arange(len(words))
         for _ in range(ROUNDS):
-            below = starts
+            below, inner = starts, names
             names, starts, fixed = compress(names, starts, fixed)
 
         # A symbol is safe in a window that also holds its neighbours of the
@@ -79,8 +79,8 @@ class WordMarker:
         edges = np.concatenate([[-1], below, [len(words), len(words) + WINDOW_WORDS]])
         if ROUNDS == 0 or len(below) == 0:
             raise ValueError("at least one round is needed")
-        before = edges[np.searchsorted(below, starts)]
-        beyond = edges[np.searchsorted(below, np.append(starts[1:], len(words))) + 2]
+        left, right = np.searchsorted(below, starts), np.searchsorted(below, np.append(starts[1:], len(words)))
+        before, beyond = edges[left], edges[right + 2]
         low = np.searchsorted(before, at + 1)
         high = np.searchsorted(beyond, at + WINDOW_WORDS - 1, "right")
         half = np.uint64(32)
@@ -92,6 +92,13 @@ class WordMarker:
         safe = low < high
         chosen = np.where(safe, (best & np.uint64(0xFFFFFFFF)).astype(np.int64), -1)
 
+        # All of its windows hold these neighbours and the words next to them, so
+        # they belong to its name: fewer passages then share an anchor by chance.
+        around = [inner[left - 1], inner[np.minimum(right, len(inner) - 1)],
+                  words[before - 1], words[np.minimum(beyond, len(words) - 1)]]
+        for neighbour in around:
+            names = pair_names(names, neighbour)
+
         whole = window_names(words)
         change = (chosen[1:] != chosen[:-1]) | (rows[1:] != rows[:-1]) | ~safe[1:]
         new = np.flatnonzero(np.append(True, change))
