@@ -6,6 +6,7 @@ Each job takes a session and the folder holding ``documents.parquet``.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,15 @@ from paysift.llm import byte_repeats, exact_copies, line_windows, near_copies, o
 from paysift.llm.arrays import documents
 
 
-# Pseudonyms of other keys can't be linked with these; production runs set their own.
+# Runs with the same key give the same pseudonyms.
 KEY_VARIABLE = "PSEUDONYM_KEY"
+_OWN_KEY = secrets.token_hex(16)
 
 
 def pseudonym_key() -> str:
-    return os.environ.get(KEY_VARIABLE, "corpus")
+    """The secret key of pseudonyms.  Without one in the environment, each
+    process makes up its own, so nobody can turn its pseudonyms back."""
+    return os.environ.get(KEY_VARIABLE) or _OWN_KEY
 
 
 def tokenizer_file(name: str) -> str:

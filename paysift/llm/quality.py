@@ -182,7 +182,8 @@ def site_rates(scores: DataFrame) -> DataFrame:
     """Posterior rates of low quality and toxicity for each ``host`` and
     ``path``, as shifts of the log-odds against the whole corpus."""
     rates = {"low": "low_p", "toxic": "toxic_p"}
-    paths = scores.groupBy("host", "path").agg(F.count("*").alias("n"), *(F.avg(p).alias(k) for k, p in rates.items()))
+    # All totals below come from these, so the corpus is rated once for them.
+    paths = cut_lineage(scores.groupBy("host", "path").agg(F.count("*").alias("n"), *(F.avg(p).alias(k) for k, p in rates.items())))
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), *((F.sum(F.col(k) * F.col("n")) / F.sum("n")).alias(k) for k in rates))
     corpus = hosts.agg(*((F.sum(F.col(k) * F.col("n")) / F.sum("n")).alias(k) for k in rates)).first()
     for k in rates:
