@@ -9,13 +9,17 @@ batch, so they stay the small side of every join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions import wire
+from paysift.functions.timeparts import utc_text
 from paysift.operators.scan import prior_max
 
-POSITION = ["partition", "offset"]
+# Offsets are matched to commits in cells of 2 ** CELL_BITS.
+CELL_BITS = 10
+
+WIRE_FIELDS = wire.WIRE_SCHEMA.fieldNames()
 
 
 def landed(records: DataFrame) -> DataFrame:
@@ -113,3 +117,56 @@ def out_of_order(valid: DataFrame, chunks: int | None = None) -> DataFrame:
             .select("txn_id", F.col("user_id").cast("int").alias("user_id"), "timestamp", "arrival",
                     F.timestamp_micros("prior_max").alias("max_prior_timestamp"),
                     (F.col("prior_max") - F.col("_t")).alias("behind_us")))
+
+
+def batch_progress(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per micro-batch of the commit log: its records, those that cannot be
+    scored, and how long they had waited from arrival to commit, in seconds.
+
+    Commits and records meet in short cells of offsets, as a join on ranges alone
+    would compare each record with every commit of its partition.  Waits of a
+    batch that was not committed are unknown.
+    """
+    cells = F.sequence(F.shiftright("start_offset", CELL_BITS), F.shiftright(F.col("end_offset") - 1, CELL_BITS))
+    taken = commits.where("end_offset > start_offset").withColumn("cell", F.explode(cells))
+    rows = (decoded_with_position(records).select("partition", "offset", "arrival", "is_valid")
+            .withColumn("cell", F.shiftright("offset", CELL_BITS)))
+    wait = F.unix_micros("committed_at") - F.unix_micros("arrival")
+    found = (rows.join(taken, ["partition", "cell"]).where("offset >= start_offset AND offset < end_offset")
+             .groupBy("batch_id")
+             .agg(F.count(F.lit(1)).alias("records"), F.count_if(~F.col("is_valid")).alias("unusable"),
+                  (F.avg(wait) / F.lit(1e6)).alias("mean_wait_seconds"),
+                  (F.max(wait) / F.lit(1e6)).alias("longest_wait_seconds")))
+    return (commits.select("batch_id").distinct().join(found, "batch_id", "left")
+            .fillna(0, ["records", "unusable"]))
+
+
+def _json_type(value: Column) -> Column:
+    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    return (F.when(kind == "VOID", "null").when(kind.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(kind))
+            .otherwise("number"))
+
+
+def format_profile(records: DataFrame) -> DataFrame:
+    """Per arrival day (UTC), the top-level fields of the payloads and the JSON
+    types of their values, with the number of records.
+
+    Of a name that occurs twice in a payload the last value counts.  A field of
+    the wire format that a payload lacks has the type ``missing``.  Payloads that
+    are not one complete object are left out, as are those with a nested object
+    that repeats a name, whose values have no defined type.
+    """
+    # As in decoding, a second element shows whether anything follows the object.
+    listed = F.concat(F.lit("["), wire.payload_text(F.col("value")), F.lit(",{}]"))
+    parsed = records.select(F.to_date(utc_text(F.col("timestamp"), "yyyy-MM-dd")).alias("arrival_date"),
+                            F.inline(F.array(F.struct(F.from_json(listed, "array<map<string,variant>>").alias("json")))))
+    last = F.when(F.size("json") == 2, F.map_entries(F.try_element_at("json", F.lit(1))))
+    fields = parsed.select("arrival_date", last.alias("fields")).where("fields IS NOT NULL")
+    names = F.col("fields.key")
+    kept = F.when(F.size(F.array_distinct(names)) == F.size(names), F.col("fields")).otherwise(
+        F.filter("fields", lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"])))
+    found = F.transform(kept, lambda e: F.struct(e["key"].alias("field"), _json_type(e["value"]).alias("json_type")))
+    missing = F.transform(F.array_except(F.array(*map(F.lit, WIRE_FIELDS)), names),
+                          lambda name: F.struct(name.alias("field"), F.lit("missing").alias("json_type")))
+    return (fields.select("arrival_date", F.inline(F.concat(found, missing)))
+            .groupBy("arrival_date", "field", "json_type").agg(F.count(F.lit(1)).alias("records")))

@@ -94,3 +94,8 @@ SELECT r.partition, r.resume_offset, r.next_offset,
 FROM ({_RESUME_SQL}) r LEFT JOIN txn_messages t ON t.partition = r.partition AND t."offset" >= r.resume_offset
 GROUP BY r.partition, r.resume_offset, r.next_offset, r.last_commit_at
 """
+
+
+def batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each micro-batch took and how long they had waited."""
+    return topic.batch_progress(topic_records(spark, data_dir), offset_commits(spark, data_dir))

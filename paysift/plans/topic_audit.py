@@ -67,3 +67,9 @@ def publish(records: DataFrame, servers: str, topic_name: str = "transactions")
     """
     (records.select("key", "value").write.format("kafka")
      .option("kafka.bootstrap.servers", servers).option("topic", topic_name).save())
+
+
+def payload_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the payloads of each day carry and with which JSON types, to
+    notice a changed message format before it turns values into nulls."""
+    return topic.format_profile(topic_records(spark, data_dir))
