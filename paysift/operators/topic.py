@@ -9,7 +9,7 @@ batch, so they stay the small side of every join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions import wire
@@ -141,12 +141,6 @@ def batch_progress(records: DataFrame, commits: DataFrame) -> DataFrame:
             .fillna(0, ["records", "unusable"]))
 
 
-def _json_type(value: Column) -> Column:
-    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
-    return (F.when(kind == "VOID", "null").when(kind.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(kind))
-            .otherwise("number"))
-
-
 def format_profile(records: DataFrame) -> DataFrame:
     """Per arrival day (UTC), the top-level fields of the payloads and the JSON
     types of their values, with the number of records.
@@ -165,8 +159,12 @@ def format_profile(records: DataFrame) -> DataFrame:
     names = F.col("fields.key")
     kept = F.when(F.size(F.array_distinct(names)) == F.size(names), F.col("fields")).otherwise(
         F.filter("fields", lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"])))
-    found = F.transform(kept, lambda e: F.struct(e["key"].alias("field"), _json_type(e["value"]).alias("json_type")))
     missing = F.transform(F.array_except(F.array(*map(F.lit, WIRE_FIELDS)), names),
-                          lambda name: F.struct(name.alias("field"), F.lit("missing").alias("json_type")))
-    return (fields.select("arrival_date", F.inline(F.concat(found, missing)))
-            .groupBy("arrival_date", "field", "json_type").agg(F.count(F.lit(1)).alias("records")))
+                          lambda name: F.struct(name.alias("key"), F.lit(None).cast("variant").alias("value")))
+    # The outermost type only, such as ARRAY or DECIMAL; null where the field is missing.
+    kind = F.substring_index(F.substring_index(F.schema_of_variant("value"), "<", 1), "(", 1)
+    counted = (fields.select("arrival_date", F.inline(F.concat(kept, missing)))
+               .groupBy("arrival_date", F.col("key").alias("field"), kind.alias("kind")).agg(F.count(F.lit(1)).alias("n")))
+    json_type = (F.when(F.col("kind").isNull(), "missing").when(F.col("kind") == "VOID", "null")
+                 .when(F.col("kind").isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower("kind")).otherwise("number"))
+    return counted.groupBy("arrival_date", "field", json_type.alias("json_type")).agg(F.sum("n").alias("records"))
