@@ -23,6 +23,7 @@ from paysift.functions.timeparts import SIX_HOURS
 from paysift.operators import topic, windows
 from paysift.session import run_folder, use_utc
 from paysift.sources.tables import (STORED_SCHEMA, offset_commits, saved_anchors, stored_table, topic_records)
+from paysift.streaming.batches import score_micro_batch
 from paysift.streaming.cleaning import CLEAN_COLUMNS, start_cleaning
 from paysift.streaming.scorer import score_stream
 from paysift.streaming.sinks import (append_exactly_once, current_totals, join_path, read_or_empty,
@@ -122,14 +123,14 @@ def _run_counters(spark: SparkSession, data_dir: str, root: str, duration) -> tu
     counts_path, category_path = join_path(root, "window_counts"), join_path(root, "fraud_by_category")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        counts, by_category = _window_partials(batch, duration)
+        scored = score_micro_batch(batch, batch_id, join_path(root, "anchors"))
+        counts, by_category = _window_partials(scored, duration)
         write_partial(counts, batch_id, counts_path)
         write_partial(by_category, batch_id, category_path)
-        batch.unpersist()
+        scored.unpersist()
 
-    scored = score_stream(_valid_decoded(topic_file_stream(spark, data_dir)))
-    q = _writer(scored, join_path(root, "checkpoint"), None).foreachBatch(per_batch).start()
+    valid = _valid_decoded(topic_file_stream(spark, data_dir))
+    q = _writer(valid, join_path(root, "checkpoint"), None).foreachBatch(per_batch).start()
     finish(q)
     return counts_path, category_path
 
@@ -179,14 +180,13 @@ def start_scoring(source: DataFrame, stored_path: str, checkpoint: str,
     """
     if trigger is not None and state_ttl is None:
         state_ttl = LIVE_STATE_TTL
-    scored = score_stream(_valid_decoded(source), anchors=anchors, state_ttl=state_ttl)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*STORED_SCORED).persist()
-        append_exactly_once(batch, batch_id, stored_path, existing)
-        batch.unpersist()
+        scored = score_micro_batch(batch, batch_id, join_path(checkpoint, "anchors"), state_ttl=state_ttl, saved=anchors)
+        append_exactly_once(scored.select(*STORED_SCORED), batch_id, stored_path, existing)
+        scored.unpersist()
 
-    queries = [_writer(scored, join_path(checkpoint, "scoring"), trigger).foreachBatch(store).start()]
+    queries = [_writer(_valid_decoded(source), join_path(checkpoint, "scoring"), trigger).foreachBatch(store).start()]
     if rejects_path is not None:
         rejects = topic.reject_rows(source)
         queries.append(_writer(rejects, join_path(checkpoint, "rejects"), trigger)
@@ -230,18 +230,19 @@ def stream_resume(spark: SparkSession, data_dir: str, folder: str | None = None)
     pending = (topic_file_stream(spark, data_dir)
                .join(F.broadcast(points.select("partition", "resume_offset")), "partition")
                .where(F.col("offset") >= F.col("resume_offset")).drop("resume_offset"))
-    scored = score_stream(_valid_decoded(pending), anchors=saved_anchors(spark, data_dir))
-    existing = (stored_table(spark, data_dir),)
+    saved, existing = saved_anchors(spark, data_dir), (stored_table(spark, data_dir),)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*STORED_SCORED).persist()
-        batch.write.mode("overwrite").parquet(join_path(out, f"batch={batch_id}"))
-        append_exactly_once(batch, batch_id, stored_path, existing)
-        batch.unpersist()
+        scored = score_micro_batch(batch, batch_id, join_path(root, "anchors"), saved=saved)
+        rows = scored.select(*STORED_SCORED)
+        rows.write.mode("overwrite").parquet(join_path(out, f"batch={batch_id}"))
+        append_exactly_once(rows, batch_id, stored_path, existing)
+        scored.unpersist()
 
-    q = _writer(scored, join_path(root, "checkpoint"), None).foreachBatch(per_batch).start()
+    q = _writer(_valid_decoded(pending), join_path(root, "checkpoint"), None).foreachBatch(per_batch).start()
     finish(q)
-    return _as_int_user(read_or_empty(spark, out, scored.select(*STORED_SCORED).schema), STORED_SCORED)
+    schema = T.StructType([STORED_SCHEMA[c] for c in STORED_SCORED])
+    return _as_int_user(read_or_empty(spark, out, schema), STORED_SCORED)
 
 
 # Batch id under which a resumed batch is appended when none is given.
