@@ -42,10 +42,6 @@ def instant(value) -> datetime | None:
     return value.astimezone(timezone.utc)
 
 
-def micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
-
-
 def floor_to(ts: Column, step_us: int) -> Column:
     """Start of the half-open bucket of length ``step_us`` holding ``ts``,
     aligned to 1970-01-01 00:00 UTC.  Null stays null."""

@@ -40,14 +40,6 @@ def stored_duplicates(stored: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def scoring_input(stored: DataFrame) -> DataFrame:
-    """Stored history as the scorer takes it: one row per transaction, with a
-    user and an event time; the stored verdict is dropped."""
-    return (dedup_stored(stored)
-            .where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
-            .select("txn_id", "user_id", "timestamp", "merchant_category", "amount", "location"))
-
-
 def last_legitimate(stored: DataFrame) -> DataFrame:
     """Per user, location and time of the latest row stored as NORMAL,
     latest by (timestamp, txn_id).  The anchor the stored verdicts imply."""
