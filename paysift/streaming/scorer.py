@@ -12,7 +12,10 @@ dropped, which keeps the reports reconcilable.
 Each micro-batch brings one user at most the rows of that batch, which the
 source's trigger limit (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``)
 bounds.  The high-value rule and the NaN bookkeeping run in the JVM; only the
-sequential part crosses to Python, as Arrow batches.
+sequential part crosses to Python, as Arrow batches.  A user's rows come unsorted,
+so all of the micro-batch are held until the first can be judged: as plain columns
+of 34 bytes a row, where texts are numbers and each different one is stored once.
+They are judged and given back slice by slice.
 """
 
 from __future__ import annotations
@@ -52,6 +55,11 @@ OUT_SCHEMA = T.StructType([
     T.StructField("fraud_flag", T.StringType()),
 ])
 
+_NUMBERS = ["txn_id", "_t", "amount", "_hv", "_nan"]
+_TEXTS = ["merchant_category", "location"]
+# How many rows of a user are judged and given back at once.
+SLICE_ROWS = 10_000
+
 
 def _clean(v):
     if v is None or v is pd.NA or (isinstance(v, float) and v != v):
@@ -59,6 +67,15 @@ def _clean(v):
     return v
 
 
+def _hold(pdf: pd.DataFrame, held: dict[str, list[np.ndarray]], texts: dict[str | None, int]) -> None:
+    """Add rows to the columns ``held``; ``texts`` numbers the different texts."""
+    for c in _NUMBERS:
+        # A copy, as a view would keep all the data that the rows came with.
+        held[c].append(np.array(pdf[c]))
+    for c in _TEXTS:
+        held[c].append(np.fromiter((texts.setdefault(v, len(texts)) for v in pdf[c].tolist()), np.int32, len(pdf)))
+
+
 def _state_function(within_us: int, ttl_ms: int | None, saved: bool):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
@@ -68,40 +85,44 @@ def _state_function(within_us: int, ttl_ms: int | None, saved: bool):
             else:
                 state.remove()
             return
-        frames = [b for b in batches if len(b)]
-        if not frames:
+        held, texts, first = {c: [] for c in _NUMBERS + _TEXTS}, {}, None
+        for pdf in batches:
+            if len(pdf):
+                first = first or (_clean(pdf["_init_loc"].iat[0]), _clean(pdf["_init_us"].iat[0]))
+                _hold(pdf, held, texts)
+        if first is None:
             return
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        t_us = pdf["_t"].to_numpy(dtype=np.int64)
-        order = np.lexsort((pdf["txn_id"].to_numpy(dtype=np.int64), t_us))
+        rows = {c: np.concatenate(held.pop(c)) for c in _NUMBERS + _TEXTS}
+        words = np.array([_clean(v) for v in texts], object)
         if state.exists:
             has, loc, us = state.get
             entry = Anchor(loc, us) if has else None
         else:
-            loc0, us0 = _clean(pdf["_init_loc"].iat[0]), _clean(pdf["_init_us"].iat[0])
+            loc0, us0 = first
             usable = loc0 is not None and loc0 != "" and us0 is not None
             entry = Anchor(loc0, int(us0)) if usable else None
-        n = len(pdf)
-        hv = pdf["_hv"].to_numpy(dtype=bool)[order]
-        locs = [_clean(v) for v in pdf["location"].to_numpy(dtype=object)[order]]
         judge = Judge(entry, key=0)
-        fired = np.array(judge.rows([0] * n, t_us[order].tolist(), hv.tolist(), [within_us] * n, locs,
-                                    [False] * n, [0] * n)[0], bool)
+        order = np.lexsort((rows["txn_id"].astype(np.int64, copy=False), rows["_t"]))
+        for start in range(0, len(order), SLICE_ROWS):
+            part = {c: v[order[start:start + SLICE_ROWS]] for c, v in rows.items()}
+            n, hv, places = len(part["_t"]), part["_hv"], words[part["location"]]
+            fired = np.array(judge.rows([0] * n, part["_t"].tolist(), hv.tolist(), [within_us] * n, places.tolist(),
+                                        [False] * n, [0] * n)[0], bool)
+            yield pd.DataFrame({
+                "txn_id": part["txn_id"],
+                "user_id": np.full(n, key[0]),
+                "_t": part["_t"],
+                "merchant_category": words[part["merchant_category"]],
+                "amount": part["amount"],
+                "location": places,
+                "_nan": part["_nan"],
+                "is_high_value": hv,
+                "is_impossible_location": fired,
+                "fraud_flag": np.where(hv | fired, "FRAUD", "NORMAL"),
+            })
         state.update((judge.anchor is not None, *(judge.anchor or (None, None))))
         if ttl_ms is not None:
             state.setTimeoutDuration(ttl_ms)
-        yield pd.DataFrame({
-            "txn_id": pdf["txn_id"].to_numpy()[order],
-            "user_id": pdf["user_id"].to_numpy()[order],
-            "_t": t_us[order],
-            "merchant_category": pdf["merchant_category"].to_numpy(dtype=object)[order],
-            "amount": pdf["amount"].to_numpy()[order],
-            "location": pdf["location"].to_numpy(dtype=object)[order],
-            "_nan": pdf["_nan"].to_numpy(dtype=bool)[order],
-            "is_high_value": hv,
-            "is_impossible_location": fired,
-            "fraud_flag": np.where(hv | fired, "FRAUD", "NORMAL"),
-        })
     return step
 
 

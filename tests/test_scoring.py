@@ -4,14 +4,18 @@ force comparison on generated histories, and the streaming scorer."""
 import csv
 import io
 import random
+import tracemalloc
 from datetime import datetime, timedelta, timezone
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from paysift.operators.scoring import Anchor, Judge, run_outcomes, score
-from paysift.streaming.scorer import score_stream
+from paysift.streaming.scorer import _state_function, score_stream
 
 BASE = datetime(2026, 5, 7, 21, 0, 0, tzinfo=timezone.utc)
 
@@ -169,6 +173,39 @@ def test_stream_scorer_carries_state_across_batches(spark, tmp_path):
     assert got == {1: "NORMAL", 2: "FRAUD", 3: "NORMAL", 4: "FRAUD"}
 
 
+def test_stream_scorer_holds_little_of_a_busy_user():
+    """All rows of a micro-batch are one user's, in no order."""
+    n, rng = 200_000, np.random.default_rng(3)
+    # Made-up transactions.
+    frame = pd.DataFrame({
+        "txn_id": rng.permutation(n), "user_id": 7, "_t": rng.integers(0, n * 100, n) * 1_000_000,
+        "merchant_category": rng.choice(np.array(["food", "travel", None], object), n), "amount": rng.random(n) * 5200,
+        "location": rng.choice(np.array(["USA", "UK", "", None, "a\0b", "a\0c"], object), n, p=[0.6, 0.2, 0.05, 0.05, 0.05, 0.05]),
+        "_nan": False, "_init_loc": None, "_init_us": None})
+    frame["_hv"] = frame["amount"] > 5000
+    stored = []
+    state = SimpleNamespace(hasTimedOut=False, exists=False, update=stored.append)
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        out = _state_function(600_000_000, None, False)((7,), (frame.iloc[i:i + 10_000] for i in range(0, n, 10_000)), state)
+        parts = [next(out)]
+        held = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 100 * n
+    got = pd.concat([*parts, *out], ignore_index=True)
+
+    rows = [(txn, 7, BASE + timedelta(microseconds=us), amount, place)
+            for txn, us, amount, place in zip(*(frame[c].tolist() for c in ("txn_id", "_t", "amount", "location")))]
+    assert dict(zip(got["txn_id"], got["fraud_flag"])) == brute_force(rows)
+    columns = ["txn_id", "user_id", "_t", "merchant_category", "amount", "location", "_nan"]
+    want = frame.sort_values(["_t", "txn_id"], ignore_index=True)
+    pd.testing.assert_frame_equal(got[columns], want[columns])
+    last = got[got["fraud_flag"] == "NORMAL"].iloc[-1]
+    assert stored == [(True, last["location"], last["_t"])]
+
+
 def test_stream_equals_batch_on_topic(spark, sf01):
     from paysift.plans import rescoring, streams
     batch = {r.txn_id: r.fraud_flag for r in rescoring.event_order_score(spark, sf01).select("txn_id", "fraud_flag").collect()}
